@@ -25,8 +25,12 @@ def parse_flag(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """Strict ``yyyy-MM-dd`` text to DATE; other shapes and impossible days are NULL."""
-    return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    """Strict ``yyyy-MM-dd`` text to DATE; other shapes and impossible days are NULL.
+
+    The pattern pins the exact shape, so the (code-generated) cast only has to
+    reject impossible days such as ``2024-02-30``.
+    """
+    return F.when(text.rlike(_DATE_PATTERN), text.try_cast("date"))
 
 
 def utc_month(ts: Column) -> Column:

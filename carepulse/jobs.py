@@ -9,9 +9,14 @@ with them; nothing is computed until the caller acts on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carepulse.operators import analyses, capacity as capacity_ops, cleaning
+from carepulse.operators import analyses, approx, cleaning, kpis, members, quality, views
+from carepulse.operators import capacity as capacity_ops
+from carepulse.plans import publish, report
 from carepulse.plans.model import VisitModel
+from carepulse.session import job_output_dir
+from carepulse.sources.store import materialize, write_table
 
 
 def _model(spark: SparkSession, folder: str) -> VisitModel:
@@ -161,3 +166,379 @@ def monthly_visits_by_population_group(spark: SparkSession, folder: str) -> Data
     """Visits and mean wait per month and population group."""
     m = _model(spark, folder)
     return analyses.monthly_visits_by_population_group(m.cleaned, m.members)
+
+
+# --- data quality ------------------------------------------------------------------
+
+
+def data_quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten business rules evaluated on the raw visits."""
+    m = _model(spark, folder)
+    checks = quality.raw_rule_checks(m.raw_visits, m.members, m.services)
+    raw_capacity = capacity_ops.capacity_from_raw(m.raw_visits, m.services)
+    return quality.rule_report_from_checks(checks, raw_capacity)
+
+
+def quality_before_after(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule report on raw and on cleaned visits, stacked with a stage label."""
+    m = _model(spark, folder)
+    raw = quality.rule_report_from_checks(
+        quality.raw_rule_checks(m.raw_visits, m.members, m.services),
+        capacity_ops.capacity_from_raw(m.raw_visits, m.services),
+    )
+    cleaned = quality.rule_report_from_checks(
+        quality.cleaned_rule_checks(m.cleaned, m.members, m.services), m.capacity
+    )
+    columns = ["stage", "rule_id", "total_rows", "passed_rows", "failed_rows", "pass_rate_pct"]
+    return (
+        raw.withColumn("stage", F.lit("raw"))
+        .unionByName(cleaned.withColumn("stage", F.lit("cleaned")))
+        .select(*columns)
+    )
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared primary keys of members, staff, services and cleaned visits."""
+    m = _model(spark, folder)
+    return quality.primary_key_report(
+        [
+            ("members", "student_id", m.members),
+            ("care_staff", "staff_id", m.staff),
+            ("service_catalog", "service_id", m.services),
+            ("visits", "visit_id", m.cleaned),
+        ]
+    )
+
+
+def not_null_check(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of every declared-not-null column of the model tables."""
+    m = _model(spark, folder)
+    return quality.not_null_report(
+        [
+            ("members", m.members),
+            ("care_staff", m.staff),
+            ("service_catalog", m.services),
+            ("access_grid", m.access_grid),
+            ("visits", m.cleaned),
+            ("capacity_utilization", m.capacity),
+        ]
+    )
+
+
+def unique_category_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Service categories that appear in more than one catalogue row."""
+    return quality.unique_category_report(_model(spark, folder).services)
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan references to members and services, on raw and cleaned visits."""
+    m = _model(spark, folder)
+    return quality.foreign_key_report(
+        [("raw", m.raw_visits), ("cleaned", m.cleaned)], m.members, m.services
+    )
+
+
+def duplicate_visit_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row whose visit_id is repeated, with copy rank and content agreement."""
+    return quality.duplicate_visit_report(_model(spark, folder).raw_visits)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, removed, cleaned and published row counts in balance (publishes the visits)."""
+    m = _model(spark, folder)
+    root = job_output_dir(spark, "reconcile_counts", folder)
+    write_table(m.cleaned, f"{root}/visits", ["year_month"])
+    return publish.reconcile_counts(m, publish.read_published(spark, root, "visits"))
+
+
+# --- KPI, actions and insights ----------------------------------------------------
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifteen headline KPIs in one row."""
+    m = _model(spark, folder)
+    return kpis.kpi_summary(m.cleaned, m.capacity, m.services, m.access_grid)
+
+
+def kpi_long_form(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline KPIs as (position, metric, value) rows."""
+    return kpis.kpi_long_form(kpi_summary(spark, folder))
+
+
+def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-month KPIs with growth."""
+    m = _model(spark, folder)
+    return kpis.monthly_kpis(m.cleaned, m.capacity)
+
+
+def action_required(spark: SparkSession, folder: str) -> DataFrame:
+    """Action table of high-pressure service-months."""
+    m = _model(spark, folder)
+    return kpis.action_required(m.capacity, m.services)
+
+
+def busiest_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Month with the most cleaned visits."""
+    return kpis.busiest_month(_model(spark, folder).cleaned)
+
+
+def top_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Service category with the most cleaned visits."""
+    return kpis.top_service(_model(spark, folder).cleaned)
+
+
+def peak_capacity_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """Service-month with the highest utilisation."""
+    return kpis.peak_capacity_pressure(_model(spark, folder).capacity)
+
+
+def segment_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment with the most delayed or restricted access combinations."""
+    return kpis.segment_delay(_model(spark, folder).access_grid)
+
+
+def utilization_wait_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of service-month utilisation and mean wait."""
+    m = _model(spark, folder)
+    return kpis.utilization_wait_correlation(m.cleaned, m.capacity)
+
+
+def top_hostel(spark: SparkSession, folder: str) -> DataFrame:
+    """Residence whose members made the most visits."""
+    m = _model(spark, folder)
+    return kpis.top_hostel(m.cleaned, m.members)
+
+
+# --- capacity and access ------------------------------------------------------------
+
+
+def access_matrix_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Derive the segment-by-service access matrix and write it as the access table."""
+    m = _model(spark, folder)
+    matrix = capacity_ops.access_matrix(m.cleaned, m.members, m.services)
+    root = job_output_dir(spark, "access_matrix_build", folder)
+    return materialize(matrix, f"{root}/access")
+
+
+def approx_monthly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors per month and service."""
+    return approx.approx_monthly_unique_visitors(_model(spark, folder).cleaned)
+
+
+def approx_median_wait_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch median and 90th percentile wait per month and service."""
+    return approx.approx_median_wait_by_service(_model(spark, folder).cleaned)
+
+
+# --- view frames ------------------------------------------------------------------------
+
+
+def monthly_volume_and_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and mean wait per month (overview chart)."""
+    return views.monthly_volume_and_wait(_model(spark, folder).cleaned)
+
+
+def visits_by_population_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit counts per population group."""
+    m = _model(spark, folder)
+    return views.visits_by_population_group(m.cleaned, m.members)
+
+
+def top_services(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most used service categories."""
+    return views.top_services(_model(spark, folder).cleaned)
+
+
+def student_hostel_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Student visits and mean wait per residence."""
+    m = _model(spark, folder)
+    return views.student_hostel_profile(m.cleaned, m.members)
+
+
+def population_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per population group scorecard."""
+    m = _model(spark, folder)
+    return views.population_scorecard(m.cleaned, m.members)
+
+
+def symptom_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Population group by symptom visit-count matrix."""
+    m = _model(spark, folder)
+    return views.symptom_matrix(m.cleaned, m.members)
+
+
+def student_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Student visits per segment."""
+    m = _model(spark, folder)
+    return views.student_segment_profile(m.cleaned, m.members)
+
+
+def access_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Access page headline figures."""
+    m = _model(spark, folder)
+    return views.access_cards(m.access_grid, m.capacity)
+
+
+def access_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per access status."""
+    return views.access_status_counts(_model(spark, folder).access_grid)
+
+
+def utilization_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean monthly utilisation per service."""
+    return views.utilization_by_service(_model(spark, folder).capacity)
+
+
+def priority_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and mean wait per triage priority."""
+    return views.priority_workload(_model(spark, folder).cleaned)
+
+
+def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per outcome after cleaning."""
+    return views.outcome_counts(_model(spark, folder).cleaned)
+
+
+def utilization_vs_wait(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service-month's utilisation with its mean wait."""
+    m = _model(spark, folder)
+    return kpis.utilization_wait_pairs(m.cleaned, m.capacity)
+
+
+def workload_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Workload page headline figures."""
+    m = _model(spark, folder)
+    return views.workload_cards(m.cleaned, m.capacity)
+
+
+def target_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service: mean utilisation, target and actual wait."""
+    m = _model(spark, folder)
+    return views.target_vs_actual(m.cleaned, m.capacity)
+
+
+def visits_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Visit counts per department."""
+    m = _model(spark, folder)
+    return views.visits_by_department(m.cleaned, m.members)
+
+
+def filter_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Selectable population groups and months."""
+    m = _model(spark, folder)
+    return views.filter_options(m.cleaned, m.members)
+
+
+def filtered_visit_overview(
+    spark: SparkSession, folder: str, population: str = "All", period: str = "All"
+) -> DataFrame:
+    """Overview KPIs for an optional population group and month."""
+    m = _model(spark, folder)
+    return views.filtered_visit_overview(m.cleaned, m.members, population, period)
+
+
+# --- individuals -------------------------------------------------------------------------
+
+
+def member_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's profile with a visit summary."""
+    m = _model(spark, folder)
+    return members.member_visit_summary(m.cleaned, m.members)
+
+
+def member_visit_history(spark: SparkSession, folder: str, student_id: str | None = None) -> DataFrame:
+    """Cleaned visits of one individual (default: the member with most visits)."""
+    m = _model(spark, folder)
+    if student_id is None:
+        top = m.cleaned.groupBy("student_id").count().orderBy(F.col("count").desc(), "student_id").first()
+        student_id = top["student_id"] if top else ""
+    return members.member_visit_history(m.cleaned, student_id)
+
+
+def member_visit_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per individual and day."""
+    return members.member_visit_timeline(_model(spark, folder).cleaned)
+
+
+def member_service_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per individual and service."""
+    return members.member_service_mix(_model(spark, folder).cleaned)
+
+
+# --- reports ---------------------------------------------------------------------------
+
+
+def period_snapshot(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """Snapshot of one reporting period (default: latest month)."""
+    m = _model(spark, folder)
+    return report.period_snapshot(m.cleaned, m.capacity, report.resolve_period(m.cleaned, period))
+
+
+def period_service_summary(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """Per service figures of one reporting period."""
+    m = _model(spark, folder)
+    return report.period_service_summary(m.cleaned, report.resolve_period(m.cleaned, period))
+
+
+def period_capacity_top(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """Ten most pressured services of one reporting period."""
+    m = _model(spark, folder)
+    return report.period_capacity_top(m.capacity, report.resolve_period(m.cleaned, period))
+
+
+def actions_top(spark: SparkSession, folder: str) -> DataFrame:
+    """First twelve rows of the action table."""
+    m = _model(spark, folder)
+    return report.actions_top(kpis.action_required(m.capacity, m.services))
+
+
+def management_report(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """The monthly management report as labelled facts."""
+    m = _model(spark, folder)
+    return report.management_report(m, report.resolve_period(m.cleaned, period))
+
+
+def business_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten stakeholder questions answered in one sentence each."""
+    return report.business_answers(_model(spark, folder))
+
+
+def named_analysis_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each of the nineteen analyses to its own output; one row per analysis."""
+    root = job_output_dir(spark, "named_analysis_export", folder)
+    model = report.materialized_model(_model(spark, folder), f"{root}/_model")
+    rows = report.export_named_analyses(model, f"{root}/analyses")
+    return spark.createDataFrame(rows, "position int, name string, row_count bigint")
+
+
+def monthly_report_batch(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """Save every report frame for one period; one row per saved frame."""
+    root = job_output_dir(spark, "monthly_report_batch", folder)
+    model = report.materialized_model(_model(spark, folder), f"{root}/_model")
+    chosen = report.resolve_period(model.cleaned, period)
+    rows = report.save_report_batch(model, f"{root}/frames", chosen)
+    return spark.createDataFrame(rows, "frame string, period string, row_count bigint")
+
+
+# --- publishing ---------------------------------------------------------------------------
+
+
+def ingest_visit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw export unchanged as the bronze table."""
+    m = _model(spark, folder)
+    root = job_output_dir(spark, "ingest_visit_records", folder)
+    return publish.ingest_visit_records(m.raw_visits, f"{root}/bronze_visits")
+
+
+def publish_model_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the six model tables; one row per table with rows written."""
+    root = job_output_dir(spark, "publish_model_tables", folder)
+    rows = publish.publish_model_tables(_model(spark, folder), root)
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def rebuild_if_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Reuse complete published tables or rebuild the whole chain."""
+    root = job_output_dir(spark, "rebuild_if_missing", folder)
+    rows = publish.rebuild_if_missing(_model(spark, folder), root)
+    return spark.createDataFrame(rows, "table_name string, rebuilt boolean, row_count bigint")

@@ -38,6 +38,8 @@ def visit_measures(cleaned: DataFrame, keys: list[str]) -> DataFrame:
         F.count("visit_id").alias("visits"),
         F.sum("wait_time_minutes").alias("wait_sum"),
         F.count("wait_time_minutes").alias("wait_n"),
+        F.sum("consultation_duration").alias("dur_sum"),
+        F.count("consultation_duration").alias("dur_n"),
         F.sum(F.round(F.col("satisfaction_score") * 10).cast("long")).alias("sat_tenths"),
         F.count("satisfaction_score").alias("sat_n"),
         F.count_if(F.col("referral_required")).alias("referrals"),

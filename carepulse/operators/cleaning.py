@@ -58,10 +58,18 @@ def first_copies(raw: DataFrame) -> DataFrame:
 
 
 def mark_first_copies(raw: DataFrame) -> DataFrame:
-    """All raw rows with ``is_first_copy``: true for the kept copy of its visit_id."""
+    """All raw rows with ``is_first_copy``: true for the kept copy of its visit_id.
+
+    The raw rows are hash-partitioned by ``line_no`` up front: the join with the
+    first-copy list needs exactly that exchange, and making it explicit means
+    the per-row parsing that follows runs spread over all partitions even when
+    the export arrives as a few large files.
+    """
     firsts = first_copies(raw).select("line_no", F.lit(True).alias("is_first_copy"))
-    return raw.join(firsts, "line_no", "left").withColumn(
-        "is_first_copy", F.coalesce("is_first_copy", F.lit(False))
+    return (
+        raw.repartition("line_no")
+        .join(firsts, "line_no", "left")
+        .withColumn("is_first_copy", F.coalesce("is_first_copy", F.lit(False)))
     )
 
 
@@ -103,24 +111,34 @@ def audit_visits(raw: DataFrame, members: DataFrame, services: DataFrame) -> Dat
         .join(known_students, "student_id", "left")
         .join(known_services, "service_category", "left")
     )
-    values = {
-        "is_first_copy": F.col("is_first_copy"),
-        "student_id": F.col("student_id"),
-        "known_student": F.coalesce("known_student", F.lit(False)),
-        "known_service": F.coalesce("known_service", F.lit(False)),
-        "date": parse_date(F.col("visit_date")),
-        "wait": parse_number(F.col("wait_time_minutes")),
-        "duration": parse_number(F.col("consultation_duration")),
-        "satisfaction": parse_number(F.col("satisfaction_score")),
-    }
-    referral = parse_flag(F.col("referral_required"))
-    follow_up = parse_flag(F.col("follow_up_required"))
+    typed = marked.select(
+        "line_no",
+        "visit_id",
+        "student_id",
+        "service_category",
+        "visit_category",
+        "symptom_category",
+        "priority",
+        "outcome",
+        "is_first_copy",
+        F.coalesce("known_student", F.lit(False)).alias("known_student"),
+        F.coalesce("known_service", F.lit(False)).alias("known_service"),
+        parse_date(F.col("visit_date")).alias("date"),
+        parse_number(F.col("wait_time_minutes")).alias("wait"),
+        parse_number(F.col("consultation_duration")).alias("duration"),
+        parse_number(F.col("satisfaction_score")).alias("satisfaction"),
+        parse_flag(F.col("referral_required")).alias("referral"),
+        parse_flag(F.col("follow_up_required")).alias("follow_up"),
+    )
+    values = {name: F.col(name) for name in typed.columns}
+    referral = F.col("referral")
+    follow_up = F.col("follow_up")
     outcome = F.col("outcome")
     referral_fix = referral & F.coalesce(outcome != config.OUTCOME_REFERRED, F.lit(True))
     fixed_outcome = F.when(referral_fix, F.lit(config.OUTCOME_REFERRED)).otherwise(outcome)
     follow_fix = ~follow_up & F.coalesce(fixed_outcome == config.OUTCOME_FOLLOW_UP, F.lit(False))
-    visit_date = values["date"]
-    return marked.select(
+    visit_date = F.col("date")
+    return typed.select(
         "line_no",
         "visit_id",
         "student_id",
@@ -133,12 +151,12 @@ def audit_visits(raw: DataFrame, members: DataFrame, services: DataFrame) -> Dat
         "visit_category",
         "symptom_category",
         "priority",
-        round_half_even(values["wait"], 0).try_cast("int").alias("wait_time_minutes"),
-        round_half_even(values["duration"], 0).try_cast("int").alias("consultation_duration"),
+        round_half_even(F.col("wait"), 0).try_cast("int").alias("wait_time_minutes"),
+        round_half_even(F.col("duration"), 0).try_cast("int").alias("consultation_duration"),
         fixed_outcome.alias("outcome"),
         (follow_up | follow_fix).alias("follow_up_required"),
         referral.alias("referral_required"),
-        round_half_even(values["satisfaction"], 1).alias("satisfaction_score"),
+        round_half_even(F.col("satisfaction"), 1).alias("satisfaction_score"),
         F.month(visit_date).alias("month_num"),
         F.date_format(visit_date, "yyyy-MM").alias("year_month"),
         referral_fix.alias("referral_fixed"),

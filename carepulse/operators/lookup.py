@@ -16,9 +16,22 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+# Row counts already checked in this process, keyed by the plan's semantic hash,
+# so building several plans over the same dimension counts it once.
+_checked_rows: dict[int, int] = {}
+
+
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``row_limit`` rows, else ``df`` unchanged."""
-    rows = df.limit(row_limit + 1).count()
+    """``broadcast(df)`` when it holds at most ``row_limit`` rows, else ``df`` unchanged.
+
+    The check reads at most ``row_limit + 1`` rows, so it stays cheap even
+    when the table turns out to be large.
+    """
+    key = df.semanticHash()
+    rows = _checked_rows.get(key)
+    if rows is None:
+        rows = df.limit(row_limit + 1).count()
+        _checked_rows[key] = rows
     return F.broadcast(df) if rows <= row_limit else df
 
 
