@@ -542,3 +542,12 @@ def rebuild_if_missing(spark: SparkSession, folder: str) -> DataFrame:
     root = job_output_dir(spark, "rebuild_if_missing", folder)
     rows = publish.rebuild_if_missing(_model(spark, folder), root)
     return spark.createDataFrame(rows, "table_name string, rebuilt boolean, row_count bigint")
+
+
+def incremental_visit_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Load raw visits month by month into the cleaned table by merging on visit_id."""
+    from carepulse.streaming.incremental import incremental_visit_merge as merge
+
+    m = _model(spark, folder)
+    root = job_output_dir(spark, "incremental_visit_merge", folder)
+    return merge(spark, m.raw_visits, m.members, m.services, f"{root}/visit_state")

@@ -94,19 +94,27 @@ def _removal_reason(v: dict[str, Column]) -> Column:
     return ladder
 
 
-def audit_visits(raw: DataFrame, members: DataFrame, services: DataFrame) -> DataFrame:
+def audit_visits(
+    raw: DataFrame, members: DataFrame, services: DataFrame, deduplicate: bool = True
+) -> DataFrame:
     """Every raw row, typed, with ``reason`` (NULL when kept) and the corrected values.
 
     Output columns: ``line_no``, the raw ``visit_id`` / ``student_id`` /
     ``outcome`` text, ``reason``, the corrected clean columns, and the two
-    correction flags ``referral_fixed`` / ``follow_up_fixed``.
+    correction flags ``referral_fixed`` / ``follow_up_fixed``. With
+    ``deduplicate=False`` the rows are taken as already one per visit_id.
     """
     known_students = key_marker(members, "student_id", "known_student")
     known_services = bounded_broadcast(
         key_marker(services, "service_category", "known_service")
     )
-    marked = (
+    firsts = (
         mark_first_copies(raw)
+        if deduplicate
+        else raw.repartition("line_no").withColumn("is_first_copy", F.lit(True))
+    )
+    marked = (
+        firsts
         .withColumn("service_category", canonical_category(F.col("service_category")))
         .join(known_students, "student_id", "left")
         .join(known_services, "service_category", "left")
@@ -181,15 +189,21 @@ def rejected_from_audit(audited: DataFrame) -> DataFrame:
     )
 
 
-def issue_log_from_audit(audited: DataFrame) -> DataFrame:
+def issue_log_from_audit(audited: DataFrame, rows_seen: int | None = None) -> DataFrame:
     """Rows each step removed or corrected; a step is listed only when its count is positive.
 
     One aggregate over the audited frame; the steps become an array that is
     filtered and exploded, so positions are assigned without a global window.
+    When ``audited`` holds one row per visit_id (an incrementally kept state),
+    ``rows_seen`` gives the number of input rows, and every row beyond the
+    state's rows is a later copy.
     """
     reason = F.col("reason")
     kept = reason.isNull()
-    steps = [(config.ISSUE_DUPLICATE, config.ACTION_DUPLICATE, reason == config.ISSUE_DUPLICATE)]
+    duplicate = reason == config.ISSUE_DUPLICATE
+    if rows_seen is not None:
+        duplicate = F.lit(False)
+    steps = [(config.ISSUE_DUPLICATE, config.ACTION_DUPLICATE, duplicate)]
     steps += [(issue, config.ACTION_REMOVED, reason == issue) for issue in config.ISSUE_REMOVALS]
     steps += [
         (config.ISSUE_REFERRAL_FIX, config.ACTION_REFERRAL_FIX, kept & F.col("referral_fixed")),
@@ -200,6 +214,10 @@ def issue_log_from_audit(audited: DataFrame) -> DataFrame:
         F.count_if(kept).alias("kept_rows"),
         *[F.count_if(cond).alias(f"n{i}") for i, (_, _, cond) in enumerate(steps)],
     )
+    if rows_seen is not None:
+        totals = totals.withColumn("n0", F.lit(rows_seen) - F.col("input_rows")).withColumn(
+            "input_rows", F.lit(rows_seen).cast("long")
+        )
     entries = F.array(
         *[
             F.struct(

@@ -64,3 +64,10 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """
     write_table(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run."""
+    hpath, fs = _hadoop_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
