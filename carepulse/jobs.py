@@ -551,3 +551,14 @@ def incremental_visit_merge(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     root = job_output_dir(spark, "incremental_visit_merge", folder)
     return merge(spark, m.raw_visits, m.members, m.services, f"{root}/visit_state")
+
+
+def quality_fault_injection(spark: SparkSession, folder: str) -> DataFrame:
+    """A corrupted copy of the cleaned visits with the default defect counts."""
+    from carepulse.operators.fault_injection import as_export_rows, inject_faults
+
+    m = _model(spark, folder)
+    kept = m.audited.where(F.col("reason").isNull()).join(
+        m.raw_visits.select("line_no", "recorded_at"), "line_no"
+    )
+    return inject_faults(as_export_rows(kept))
