@@ -23,6 +23,11 @@ def _model(spark: SparkSession, folder: str) -> VisitModel:
     return VisitModel.from_folder(spark, folder)
 
 
+def _shared(spark: SparkSession, folder: str) -> VisitModel:
+    """Model whose cleaned visits are computed once, for jobs that read them several times."""
+    return VisitModel.from_folder(spark, folder).shared()
+
+
 # --- cleaning -----------------------------------------------------------------
 
 
@@ -57,7 +62,7 @@ def capacity_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def service_month_running_load(spark: SparkSession, folder: str) -> DataFrame:
     """Running position of each visit in its service-month and the load it implies."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return capacity_ops.running_load(m.cleaned, m.services)
 
 
@@ -141,7 +146,7 @@ def high_workload_periods(spark: SparkSession, folder: str) -> DataFrame:
 def exception_identification(spark: SparkSession, folder: str) -> DataFrame:
     """Service-months over capacity or over 1.5x target wait."""
     m = _model(spark, folder)
-    return analyses.exception_identification(m.cleaned, m.capacity)
+    return analyses.exception_identification(m.cleaned, m.services)
 
 
 def population_group_utilization(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +186,7 @@ def data_quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Rule report on raw and on cleaned visits, stacked with a stage label."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     raw = quality.rule_report_from_checks(
         quality.raw_rule_checks(m.raw_visits, m.members, m.services),
         capacity_ops.capacity_from_raw(m.raw_visits, m.services),
@@ -256,7 +261,7 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen headline KPIs in one row."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return kpis.kpi_summary(m.cleaned, m.capacity, m.services, m.access_grid)
 
 
@@ -267,7 +272,7 @@ def kpi_long_form(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Per-month KPIs with growth."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return kpis.monthly_kpis(m.cleaned, m.capacity)
 
 
@@ -300,7 +305,7 @@ def segment_delay(spark: SparkSession, folder: str) -> DataFrame:
 def utilization_wait_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of service-month utilisation and mean wait."""
     m = _model(spark, folder)
-    return kpis.utilization_wait_correlation(m.cleaned, m.capacity)
+    return kpis.utilization_wait_correlation(m.cleaned, m.services)
 
 
 def top_hostel(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,19 +407,19 @@ def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 def utilization_vs_wait(spark: SparkSession, folder: str) -> DataFrame:
     """Each service-month's utilisation with its mean wait."""
     m = _model(spark, folder)
-    return kpis.utilization_wait_pairs(m.cleaned, m.capacity)
+    return kpis.utilization_wait_pairs(m.cleaned, m.services)
 
 
 def workload_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Workload page headline figures."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return views.workload_cards(m.cleaned, m.capacity)
 
 
 def target_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Per service: mean utilisation, target and actual wait."""
     m = _model(spark, folder)
-    return views.target_vs_actual(m.cleaned, m.capacity)
+    return views.target_vs_actual(m.cleaned, m.services)
 
 
 def visits_by_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,7 +438,7 @@ def filtered_visit_overview(
     spark: SparkSession, folder: str, population: str = "All", period: str = "All"
 ) -> DataFrame:
     """Overview KPIs for an optional population group and month."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return views.filtered_visit_overview(m.cleaned, m.members, population, period)
 
 
@@ -448,7 +453,7 @@ def member_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_visit_history(spark: SparkSession, folder: str, student_id: str | None = None) -> DataFrame:
     """Cleaned visits of one individual (default: the member with most visits)."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     if student_id is None:
         top = m.cleaned.groupBy("student_id").count().orderBy(F.col("count").desc(), "student_id").first()
         student_id = top["student_id"] if top else ""
@@ -470,19 +475,19 @@ def member_service_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_snapshot(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
     """Snapshot of one reporting period (default: latest month)."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return report.period_snapshot(m.cleaned, m.capacity, report.resolve_period(m.cleaned, period))
 
 
 def period_service_summary(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
     """Per service figures of one reporting period."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return report.period_service_summary(m.cleaned, report.resolve_period(m.cleaned, period))
 
 
 def period_capacity_top(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
     """Ten most pressured services of one reporting period."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return report.period_capacity_top(m.capacity, report.resolve_period(m.cleaned, period))
 
 
@@ -494,13 +499,13 @@ def actions_top(spark: SparkSession, folder: str) -> DataFrame:
 
 def management_report(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
     """The monthly management report as labelled facts."""
-    m = _model(spark, folder)
+    m = _shared(spark, folder)
     return report.management_report(m, report.resolve_period(m.cleaned, period))
 
 
 def business_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten stakeholder questions answered in one sentence each."""
-    return report.business_answers(_model(spark, folder))
+    return report.business_answers(_shared(spark, folder))
 
 
 def named_analysis_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from carepulse import config
 from carepulse.functions import percent_of, rate_pct, round_report, safe_divide
+from carepulse.operators.capacity import capacity_with_wait
 from carepulse.operators.lookup import bounded_broadcast
 from carepulse.operators.model_sql import over_model
 
@@ -240,15 +241,12 @@ def high_workload_periods(capacity: DataFrame) -> DataFrame:
     )
 
 
-def service_month_wait(cleaned: DataFrame) -> DataFrame:
-    """Exact mean wait per (year_month, service_category)."""
-    return cleaned.groupBy("year_month", "service_category").agg(
-        F.avg("wait_time_minutes").alias("mean_wait")
-    )
-
+def exception_identification(cleaned: DataFrame, services: DataFrame) -> DataFrame:
+    """Service-months over capacity or waiting over 1.5x target, labelled by type.
 
-def exception_identification(cleaned: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Service-months over capacity or waiting over 1.5x target, labelled by type."""
+    Counts and mean waits come from one service-month aggregation; the
+    comparisons use the unrounded mean.
+    """
     pct = F.col("capacity_utilization_pct")
     wait = F.col("mean_wait")
     target = F.col("target_wait_time")
@@ -258,8 +256,8 @@ def exception_identification(cleaned: DataFrame, capacity: DataFrame) -> DataFra
         .otherwise(F.lit("Wait-time exception"))
     )
     return (
-        capacity.where(F.col("monthly_capacity").isNotNull())
-        .join(service_month_wait(cleaned), ["year_month", "service_category"], "left")
+        capacity_with_wait(cleaned, services)
+        .where(F.col("monthly_capacity").isNotNull())
         .where((pct > config.OVER_CAPACITY_PCT) | (wait > target * config.WAIT_EXCEPTION_FACTOR))
         .select(
             "year_month",

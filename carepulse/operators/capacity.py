@@ -32,7 +32,7 @@ def catalog_limits(services: DataFrame) -> DataFrame:
     )
 
 
-def _capacity_from_counts(counts: DataFrame, services: DataFrame) -> DataFrame:
+def _capacity_from_counts(counts: DataFrame, services: DataFrame, keep: list[str] | None = None) -> DataFrame:
     pct = round_half_even(percent_of(F.col("visit_count"), F.col("monthly_capacity")), 2)
     return (
         counts.join(catalog_limits(services), "service_category", "left")
@@ -41,10 +41,35 @@ def _capacity_from_counts(counts: DataFrame, services: DataFrame) -> DataFrame:
             "capacity_flag",
             F.coalesce(F.col("capacity_utilization_pct") > config.OVER_CAPACITY_PCT, F.lit(False)),
         )
-        .select(*CAPACITY_COLUMNS)
+        .select(*CAPACITY_COLUMNS, *(keep or []))
     )
 
 
+def service_month_stats(cleaned: DataFrame) -> DataFrame:
+    """Visit count and wait sums per occurring (year_month, service_category)."""
+    return (
+        cleaned.where(F.col("year_month").isNotNull() & F.col("service_category").isNotNull())
+        .groupBy("year_month", "service_category")
+        .agg(
+            F.count(F.lit(1)).alias("visit_count"),
+            F.sum("wait_time_minutes").alias("wait_sum"),
+            F.count("wait_time_minutes").alias("wait_n"),
+        )
+    )
+
+
+def capacity_with_wait(cleaned: DataFrame, services: DataFrame) -> DataFrame:
+    """Capacity rows plus the exact mean wait (and its sums) of each service-month.
+
+    Count and wait come from one aggregation, so jobs that need both read
+    the cleaned visits once.
+    """
+    stats = service_month_stats(cleaned).withColumn(
+        "mean_wait", safe_divide(F.col("wait_sum"), F.col("wait_n"))
+    )
+    return _capacity_from_counts(stats, services, keep=["wait_sum", "wait_n", "mean_wait"])
+
+
 def capacity_utilization(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Visits per occurring (year_month, service_category) against monthly capacity."""
     counts = (

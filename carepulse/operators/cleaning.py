@@ -310,3 +310,45 @@ SELECT visit_id, student_id, vdate AS visit_date, strftime(vdate, '%B') AS month
        strftime(vdate, '%Y-%m') AS year_month
 FROM audited_visits WHERE reason IS NULL
 """
+
+CLEANING_ISSUE_LOG_SQL = r"""
+WITH counts AS (
+  SELECT
+    count(*) FILTER (WHERE reason = 'Duplicate visit IDs') AS n_dup,
+    count(*) FILTER (WHERE reason = 'Missing student ID') AS n1,
+    count(*) FILTER (WHERE reason = 'Invalid synthetic student ID') AS n2,
+    count(*) FILTER (WHERE reason = 'Invalid visit date') AS n3,
+    count(*) FILTER (WHERE reason = 'Out-of-range visit date') AS n4,
+    count(*) FILTER (WHERE reason = 'Invalid service category') AS n5,
+    count(*) FILTER (WHERE reason = 'Negative or missing wait time') AS n6,
+    count(*) FILTER (WHERE reason = 'Impossible consultation duration') AS n7,
+    count(*) FILTER (WHERE reason = 'Invalid satisfaction') AS n8,
+    count(*) FILTER (WHERE reason IS NULL AND referral_fixed) AS n9,
+    count(*) FILTER (WHERE reason IS NULL AND NOT follow_up
+                     AND coalesce(fixed_outcome = 'Follow-up Advised', false)) AS n10,
+    count(*) AS input_rows,
+    count(*) FILTER (WHERE reason IS NULL) AS kept_rows
+  FROM audited_visits
+),
+steps(ord, issue, rows_affected, action) AS (
+  SELECT 0, 'Duplicate visit IDs', n_dup, 'Kept first occurrence' FROM counts
+  UNION ALL SELECT 1, 'Missing student ID', n1, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 2, 'Invalid synthetic student ID', n2, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 3, 'Invalid visit date', n3, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 4, 'Out-of-range visit date', n4, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 5, 'Invalid service category', n5, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 6, 'Negative or missing wait time', n6, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 7, 'Impossible consultation duration', n7, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 8, 'Invalid satisfaction', n8, 'Rows removed from cleaned visits' FROM counts
+  UNION ALL SELECT 9, 'Referral flag inconsistent with outcome', n9, 'Outcome corrected to Referred' FROM counts
+  UNION ALL SELECT 10, 'Follow-up outcome inconsistent with flag', n10, 'Follow-up flag corrected to True' FROM counts
+  UNION ALL SELECT 11, 'Cleaned dataset row count', input_rows - kept_rows,
+    CAST(kept_rows AS VARCHAR) || ' rows retained from ' || CAST(input_rows AS VARCHAR) FROM counts
+)
+SELECT CAST(row_number() OVER (ORDER BY ord) AS INTEGER) AS step, issue, rows_affected, action
+FROM steps WHERE rows_affected > 0 OR ord = 11
+"""
+
+REJECTED_VISIT_ROWS_SQL = r"""
+SELECT line_no, visit_id, student_id, reason FROM audited_visits WHERE reason IS NOT NULL
+"""

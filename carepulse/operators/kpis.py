@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from carepulse import config
 from carepulse.functions import percent_of, rate_pct, round_half_even, safe_divide
+from carepulse.operators.capacity import capacity_with_wait
 from carepulse.operators.lookup import bounded_broadcast
+from carepulse.operators.model_sql import over_model
 
 
 def _long(agg: DataFrame, names: list[str]) -> DataFrame:
@@ -264,19 +266,16 @@ def segment_delay(access_grid: DataFrame) -> DataFrame:
     )
 
 
-def utilization_wait_pairs(cleaned: DataFrame, capacity: DataFrame) -> DataFrame:
+def utilization_wait_pairs(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Each capacity row with the exact mean wait of its service-month (NULL if none)."""
-    waits = cleaned.groupBy("year_month", "service_category").agg(
-        F.avg("wait_time_minutes").alias("avg_wait_time")
-    )
-    return capacity.select("year_month", "service_category", "capacity_utilization_pct").join(
-        waits, ["year_month", "service_category"], "left"
+    return capacity_with_wait(cleaned, services).select(
+        "year_month", "service_category", "capacity_utilization_pct", F.col("mean_wait").alias("avg_wait_time")
     )
 
 
-def utilization_wait_correlation(cleaned: DataFrame, capacity: DataFrame) -> DataFrame:
+def utilization_wait_correlation(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Pearson correlation of service-month utilisation and mean wait over complete pairs."""
-    pairs = utilization_wait_pairs(cleaned, capacity).where(
+    pairs = utilization_wait_pairs(cleaned, services).where(
         F.col("capacity_utilization_pct").isNotNull() & F.col("avg_wait_time").isNotNull()
     )
     x, y = F.col("capacity_utilization_pct"), F.col("avg_wait_time")
@@ -303,3 +302,95 @@ def top_hostel(cleaned: DataFrame, members: DataFrame) -> DataFrame:
         .orderBy(F.col("visits").desc(), F.col("hostel"))
         .limit(1)
     )
+
+
+# --- Reference statements in DuckDB SQL ------------------------------------
+
+KPI_SUMMARY_SQL = over_model(r"""
+WITH v AS (SELECT * FROM clean_visits),
+people AS (SELECT student_id, count(*) AS n FROM v WHERE student_id IS NOT NULL GROUP BY student_id),
+monthly AS (SELECT year_month, count(*) AS n FROM v GROUP BY year_month),
+growth AS (
+  SELECT 100.0 * (CAST(n - prev AS DOUBLE) / prev) AS g FROM (
+    SELECT year_month, n, lag(n) OVER (ORDER BY year_month) AS prev FROM monthly)
+  ORDER BY year_month DESC LIMIT 1)
+SELECT
+  (SELECT count(*) FROM v) AS total_visits,
+  (SELECT count(*) FROM people) AS unique_students_served,
+  round_even((SELECT 100.0 * (CAST(count(*) FILTER (WHERE n > 1) AS DOUBLE) / count(*)) FROM people), 2) AS repeat_visit_rate,
+  round_even((SELECT avg(wait_time_minutes) FROM v), 2) AS average_wait_time,
+  round_even((SELECT CAST(median(wait_time_minutes) AS DOUBLE) FROM v), 2) AS median_wait_time,
+  round_even((SELECT avg(consultation_duration) FROM v), 2) AS average_consultation_duration,
+  round_even((SELECT 100.0 * ((CAST(count(*) AS DOUBLE) / (SELECT sum(monthly_capacity) FROM service_catalog))
+                               / count(DISTINCT year_month)) FROM v), 2) AS service_utilization,
+  round_even((SELECT avg(capacity_utilization_pct) FROM capacity_utilization), 2) AS capacity_utilization,
+  round_even((SELECT 100.0 * avg(CASE WHEN referral_required THEN 1.0 ELSE 0.0 END) FROM v), 2) AS referral_rate,
+  round_even((SELECT 100.0 * avg(CASE WHEN follow_up_required THEN 1.0 ELSE 0.0 END) FROM v), 2) AS follow_up_rate,
+  round_even((SELECT avg(satisfaction_score) FROM v), 2) AS average_satisfaction,
+  round_even(coalesce((SELECT 100.0 * avg(CASE WHEN access_status = 'Restricted' THEN 1.0 ELSE 0.0 END) FROM access_grid), 0.0), 2) AS access_restriction_rate,
+  round_even(coalesce((SELECT 100.0 * avg(CASE WHEN access_status = 'Delayed' THEN 1.0 ELSE 0.0 END) FROM access_grid), 0.0), 2) AS delayed_access_rate,
+  round_even((SELECT g FROM growth), 2) AS monthly_growth,
+  (SELECT count(*) FROM capacity_utilization WHERE capacity_utilization_pct > 100) AS exception_count
+""")
+
+MONTHLY_KPIS_SQL = over_model(r"""
+WITH m AS (
+  SELECT year_month, count(visit_id) AS total_visits, count(DISTINCT student_id) AS unique_students,
+         avg(wait_time_minutes) AS w, CAST(median(wait_time_minutes) AS DOUBLE) AS mw,
+         100.0 * avg(CASE WHEN referral_required THEN 1.0 ELSE 0.0 END) AS rr,
+         100.0 * avg(CASE WHEN follow_up_required THEN 1.0 ELSE 0.0 END) AS fr,
+         avg(satisfaction_score) AS s
+  FROM clean_visits GROUP BY year_month),
+c AS (SELECT year_month, avg(capacity_utilization_pct) AS cu FROM capacity_utilization GROUP BY year_month)
+SELECT m.year_month, total_visits, unique_students, round_even(w, 2) AS avg_wait_time,
+       round_even(mw, 2) AS median_wait_time, round_even(rr, 2) AS referral_rate, round_even(fr, 2) AS follow_up_rate,
+       round_even(s, 2) AS avg_satisfaction, round_even(cu, 2) AS avg_capacity_utilization_pct,
+       round_even(coalesce(100.0 * (CAST(total_visits AS DOUBLE) / NULLIF(lag(total_visits) OVER (ORDER BY m.year_month), 0) - 1.0), 0.0), 2)
+         AS monthly_growth_pct
+FROM m LEFT JOIN c ON m.year_month = c.year_month
+""")
+
+ACTION_REQUIRED_SQL = over_model(r"""
+WITH picked AS (
+  SELECT * FROM capacity_utilization WHERE capacity_utilization_pct >= 95
+  UNION ALL
+  SELECT * FROM (SELECT * FROM capacity_utilization
+                 ORDER BY capacity_utilization_pct DESC NULLS LAST, year_month, service_category LIMIT 10)
+  WHERE NOT EXISTS (SELECT 1 FROM capacity_utilization WHERE capacity_utilization_pct >= 95)
+)
+SELECT p.year_month, p.service_category, s.service_name AS service_area,
+       'Monthly capacity utilization' AS metric,
+       printf('%.1f', round_even(p.capacity_utilization_pct, 1)) || '%' AS actual,
+       '90% or lower' AS target,
+       printf('%.1f', round_even(p.capacity_utilization_pct - 90, 1)) || ' pp' AS gap,
+       CASE WHEN p.capacity_utilization_pct < 0 THEN NULL
+            WHEN p.capacity_utilization_pct <= 100 THEN 'Medium'
+            WHEN p.capacity_utilization_pct <= 115 THEN 'High'
+            WHEN p.capacity_utilization_pct <= 999 THEN 'Critical' END AS priority,
+       CASE WHEN p.capacity_utilization_pct >= 115
+            THEN 'Add temporary capacity or extend service hours during peak months'
+            ELSE 'Review scheduling and redistribute staff coverage' END AS recommended_action
+FROM picked p LEFT JOIN service_catalog s ON p.service_category = s.service_category
+""")
+
+BUSIEST_MONTH_SQL = over_model(r"""
+SELECT year_month, count(*) AS visits FROM clean_visits GROUP BY year_month
+ORDER BY visits DESC, year_month LIMIT 1
+""")
+
+PEAK_CAPACITY_PRESSURE_SQL = over_model(r"""
+SELECT year_month, service_category, capacity_utilization_pct FROM capacity_utilization
+WHERE capacity_utilization_pct IS NOT NULL
+ORDER BY capacity_utilization_pct DESC, year_month, service_category LIMIT 1
+""")
+
+UTILIZATION_WAIT_CORRELATION_SQL = over_model(r"""
+WITH pairs AS (
+  SELECT c.capacity_utilization_pct AS x, w.y FROM capacity_utilization c
+  LEFT JOIN (SELECT year_month, service_category, avg(wait_time_minutes) AS y FROM clean_visits GROUP BY ALL) w
+    ON c.year_month = w.year_month AND c.service_category = w.service_category
+  WHERE c.capacity_utilization_pct IS NOT NULL AND w.y IS NOT NULL)
+SELECT CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation,
+       count(*) AS pairs
+FROM pairs
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import round_half_even, safe_divide
+from carepulse.operators.model_sql import over_model
 
 HISTORY_COLUMNS = [
     "visit_id",
@@ -70,3 +71,24 @@ def member_visit_timeline(cleaned: DataFrame) -> DataFrame:
 def member_service_mix(cleaned: DataFrame) -> DataFrame:
     """Visits per (individual, service) for everyone."""
     return cleaned.groupBy("student_id", "service_category").agg(F.count(F.lit(1)).alias("visits"))
+
+
+# --- Reference statements in DuckDB SQL ------------------------------------
+
+MEMBER_VISIT_SUMMARY_SQL = over_model(r"""
+SELECT m.student_id, m.department, m.program, m.year_of_study, m.hostel, m.student_segment, m.population_group,
+       count(v.student_id) AS visits, max(v.visit_date) AS last_visit_date,
+       round_even(avg(v.wait_time_minutes), 1) AS avg_wait,
+       count(*) FILTER (WHERE v.follow_up_required) AS follow_ups,
+       count(*) FILTER (WHERE v.referral_required) AS referrals
+FROM members m LEFT JOIN clean_visits v ON m.student_id = v.student_id
+GROUP BY ALL
+""")
+
+MEMBER_VISIT_TIMELINE_SQL = over_model(r"""
+SELECT student_id, visit_date, count(*) AS visits FROM clean_visits GROUP BY student_id, visit_date
+""")
+
+MEMBER_SERVICE_MIX_SQL = over_model(r"""
+SELECT student_id, service_category, count(*) AS visits FROM clean_visits GROUP BY student_id, service_category
+""")

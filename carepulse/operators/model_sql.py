@@ -1,22 +1,28 @@
 """Composition of the DuckDB reference statements.
 
 A reference query over the derived tables is written against the names
-``audited_visits``, ``clean_visits`` and ``capacity_utilization``;
+``audited_visits``, ``clean_visits``, ``capacity_utilization`` and
+``raw_capacity``;
 :func:`over_model` prefixes it with the statements that define them, so the
 result is one self-contained query over the input tables.
 """
 
 from __future__ import annotations
 
-from carepulse.operators.capacity import CAPACITY_UTILIZATION_SQL
+from carepulse.operators.capacity import CAPACITY_FROM_RAW_SQL, CAPACITY_UTILIZATION_SQL
 from carepulse.operators.cleaning import AUDITED_VISITS_SQL, CLEAN_VISITS_SQL
 
 
 def over_model(body: str) -> str:
-    """``WITH audited_visits, clean_visits, capacity_utilization`` + ``body``."""
-    return (
+    """``WITH audited_visits, clean_visits, capacity_utilization, raw_capacity`` + ``body``."""
+    head = (
         f"WITH audited_visits AS ({AUDITED_VISITS_SQL}),\n"
         f"clean_visits AS ({CLEAN_VISITS_SQL}),\n"
-        f"capacity_utilization AS ({CAPACITY_UTILIZATION_SQL})\n"
-        f"{body}"
+        f"capacity_utilization AS ({CAPACITY_UTILIZATION_SQL}),\n"
+        f"raw_capacity AS ({CAPACITY_FROM_RAW_SQL})"
     )
+    text = body.strip()
+    if text[:4].upper() == "WITH":
+        # The body's own common table expressions continue the list.
+        return f"{head},\n{text[4:]}"
+    return f"{head}\n{text}"

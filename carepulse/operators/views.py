@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from carepulse import config
 from carepulse.functions import percent_of, round_half_even, safe_divide
 from carepulse.operators.analyses import visit_measures
+from carepulse.operators.capacity import capacity_with_wait
+from carepulse.operators.model_sql import over_model
 
 
 def _with_member(cleaned: DataFrame, members: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
@@ -225,17 +227,13 @@ def access_cards(access_grid: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
-def target_vs_actual(cleaned: DataFrame, capacity: DataFrame) -> DataFrame:
+def target_vs_actual(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Per capacity service: mean utilisation, mean target wait and actual mean wait."""
-    cap = capacity.groupBy("service_category").agg(
-        F.avg("capacity_utilization_pct").alias("u"), F.avg("target_wait_time").alias("t")
-    )
-    waits = cleaned.groupBy("service_category").agg(F.avg("wait_time_minutes").alias("w"))
-    return cap.join(waits, "service_category", "left").select(
-        "service_category",
-        round_half_even(F.col("u"), 1).alias("actual_utilization"),
-        round_half_even(F.col("t"), 1).alias("target_wait_time"),
-        round_half_even(F.col("w"), 1).alias("actual_wait_time"),
+    per_month = capacity_with_wait(cleaned, services)
+    return per_month.groupBy("service_category").agg(
+        round_half_even(F.avg("capacity_utilization_pct"), 1).alias("actual_utilization"),
+        round_half_even(F.avg("target_wait_time"), 1).alias("target_wait_time"),
+        round_half_even(safe_divide(F.sum("wait_sum"), F.sum("wait_n")), 1).alias("actual_wait_time"),
     )
 
 
@@ -318,3 +316,129 @@ def filtered_visit_overview(
         round_half_even(F.max("average_wait_time"), 2).alias("average_wait_time"),
         round_half_even(F.max("monthly_growth"), 2).alias("monthly_growth"),
     )
+
+
+# --- Reference statements in DuckDB SQL ------------------------------------
+# Plain joins of visit rows with members (no pre-aggregation).
+
+MONTHLY_VOLUME_AND_WAIT_SQL = over_model(r"""
+SELECT year_month, count(*) AS visits, avg(wait_time_minutes) AS avg_wait_time FROM clean_visits GROUP BY year_month
+""")
+
+VISITS_BY_POPULATION_GROUP_SQL = over_model(r"""
+SELECT m.population_group, count(*) AS visits
+FROM clean_visits v LEFT JOIN members m ON v.student_id = m.student_id
+WHERE m.population_group IS NOT NULL GROUP BY m.population_group
+""")
+
+STUDENT_HOSTEL_PROFILE_SQL = over_model(r"""
+SELECT m.hostel, count(v.visit_id) AS visits, round_even(avg(v.wait_time_minutes), 1) AS avg_wait
+FROM clean_visits v LEFT JOIN members m ON v.student_id = m.student_id
+WHERE m.population_group = 'Student' AND m.hostel IS NOT NULL GROUP BY m.hostel
+""")
+
+POPULATION_SCORECARD_SQL = over_model(r"""
+SELECT m.population_group, count(v.visit_id) AS total_visits, count(DISTINCT v.student_id) AS unique_people,
+       round_even(avg(v.wait_time_minutes), 1) AS avg_wait_time,
+       round_even(avg(v.consultation_duration), 1) AS avg_duration,
+       round_even(avg(v.satisfaction_score), 2) AS avg_satisfaction,
+       count(*) FILTER (WHERE v.referral_required) AS referrals,
+       count(*) FILTER (WHERE v.follow_up_required) AS follow_ups,
+       round_even(100.0 * (CAST(count(*) FILTER (WHERE v.referral_required) AS DOUBLE) / NULLIF(count(v.visit_id), 0)), 1) AS referral_rate_pct,
+       round_even(100.0 * (CAST(count(*) FILTER (WHERE v.follow_up_required) AS DOUBLE) / NULLIF(count(v.visit_id), 0)), 1) AS follow_up_rate_pct
+FROM clean_visits v LEFT JOIN members m ON v.student_id = m.student_id
+WHERE m.population_group IS NOT NULL GROUP BY m.population_group
+""")
+
+SYMPTOM_MATRIX_SQL = over_model(r"""
+SELECT m.population_group,
+  count(*) FILTER (WHERE v.symptom_category = 'General Consultation') AS general_consultation,
+  count(*) FILTER (WHERE v.symptom_category = 'Respiratory') AS respiratory,
+  count(*) FILTER (WHERE v.symptom_category = 'Gastrointestinal') AS gastrointestinal,
+  count(*) FILTER (WHERE v.symptom_category = 'Musculoskeletal') AS musculoskeletal,
+  count(*) FILTER (WHERE v.symptom_category = 'Skin') AS skin,
+  count(*) FILTER (WHERE v.symptom_category = 'Injury') AS injury,
+  count(*) FILTER (WHERE v.symptom_category = 'Preventive Care') AS preventive_care,
+  count(*) FILTER (WHERE v.symptom_category = 'Follow-up') AS follow_up,
+  count(*) FILTER (WHERE v.symptom_category = 'Referral Coordination') AS referral_coordination,
+  count(*) FILTER (WHERE v.symptom_category = 'Other') AS other
+FROM clean_visits v LEFT JOIN members m ON v.student_id = m.student_id
+WHERE m.population_group IS NOT NULL GROUP BY m.population_group
+""")
+
+STUDENT_SEGMENT_PROFILE_SQL = over_model(r"""
+SELECT m.student_segment, count(v.visit_id) AS visits, count(DISTINCT v.student_id) AS unique_students,
+       round_even(avg(v.wait_time_minutes), 1) AS avg_wait, round_even(avg(v.satisfaction_score), 2) AS avg_satisfaction
+FROM clean_visits v LEFT JOIN members m ON v.student_id = m.student_id
+WHERE m.population_group = 'Student' GROUP BY m.student_segment
+""")
+
+ACCESS_CARDS_SQL = over_model(r"""
+SELECT 100.0 * (CAST((SELECT count(*) FROM access_grid WHERE access_status = 'Delayed') AS DOUBLE) / NULLIF((SELECT count(*) FROM access_grid), 0)) AS delayed_access_pct,
+       100.0 * (CAST((SELECT count(*) FROM access_grid WHERE access_status = 'Restricted') AS DOUBLE) / NULLIF((SELECT count(*) FROM access_grid), 0)) AS restricted_access_pct,
+       (SELECT avg(expected_wait_time) FROM access_grid) AS avg_expected_wait,
+       (SELECT count(*) FROM capacity_utilization WHERE capacity_utilization_pct > 100) AS capacity_exceeded
+""")
+
+ACCESS_STATUS_COUNTS_SQL = r"""
+SELECT access_status, count(*) AS combinations FROM access_grid GROUP BY access_status
+"""
+
+UTILIZATION_BY_SERVICE_SQL = over_model(r"""
+SELECT service_category, avg(capacity_utilization_pct) AS avg_utilization_pct, count(*) AS months
+FROM capacity_utilization GROUP BY service_category
+""")
+
+PRIORITY_WORKLOAD_SQL = over_model(r"""
+SELECT priority, count(visit_id) AS visits, round_even(avg(wait_time_minutes), 1) AS avg_wait
+FROM clean_visits WHERE priority IS NOT NULL GROUP BY priority
+""")
+
+OUTCOME_COUNTS_SQL = over_model(r"""
+SELECT outcome, count(*) AS visits FROM clean_visits WHERE outcome IS NOT NULL GROUP BY outcome
+""")
+
+UTILIZATION_VS_WAIT_SQL = over_model(r"""
+SELECT c.year_month, c.service_category, c.capacity_utilization_pct, avg(v.wait_time_minutes) AS avg_wait_time
+FROM capacity_utilization c LEFT JOIN clean_visits v
+  ON v.year_month = c.year_month AND v.service_category = c.service_category
+GROUP BY c.year_month, c.service_category, c.capacity_utilization_pct
+""")
+
+WORKLOAD_CARDS_SQL = over_model(r"""
+SELECT (SELECT avg(wait_time_minutes) FROM clean_visits) AS avg_wait_time,
+       (SELECT CAST(median(wait_time_minutes) AS DOUBLE) FROM clean_visits) AS median_wait_time,
+       (SELECT avg(consultation_duration) FROM clean_visits) AS avg_consultation,
+       (SELECT count(*) FROM capacity_utilization WHERE capacity_utilization_pct > 100) AS high_pressure_events
+""")
+
+TARGET_VS_ACTUAL_SQL = over_model(r"""
+SELECT c.service_category, round_even(avg(c.capacity_utilization_pct), 1) AS actual_utilization,
+       round_even(avg(c.target_wait_time), 1) AS target_wait_time,
+       round_even((SELECT avg(v.wait_time_minutes) FROM clean_visits v WHERE v.service_category = c.service_category), 1)
+         AS actual_wait_time
+FROM capacity_utilization c GROUP BY c.service_category
+""")
+
+VISITS_BY_DEPARTMENT_SQL = over_model(r"""
+SELECT m.department, count(*) AS visits
+FROM clean_visits v LEFT JOIN members m ON v.student_id = m.student_id
+WHERE m.department IS NOT NULL GROUP BY m.department
+""")
+
+FILTER_OPTIONS_SQL = over_model(r"""
+WITH o(kind, value) AS (
+  SELECT DISTINCT 'population_group', population_group FROM members WHERE population_group IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'year_month', year_month FROM clean_visits WHERE year_month IS NOT NULL)
+SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value) AS INTEGER) AS position FROM o
+""")
+
+FILTERED_VISIT_OVERVIEW_SQL = over_model(r"""
+WITH monthly AS (SELECT year_month, count(*) AS n FROM clean_visits GROUP BY year_month),
+growth AS (SELECT 100.0 * (CAST(n - prev AS DOUBLE) / prev) AS g FROM (
+  SELECT year_month, n, lag(n) OVER (ORDER BY year_month) AS prev FROM monthly) ORDER BY year_month DESC LIMIT 1)
+SELECT count(*) AS total_visits, count(DISTINCT student_id) AS unique_students,
+       round_even(avg(wait_time_minutes), 2) AS average_wait_time, round_even((SELECT g FROM growth), 2) AS monthly_growth
+FROM clean_visits
+""")

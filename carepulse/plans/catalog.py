@@ -28,7 +28,7 @@ NAMED_ANALYSES: list[tuple[str, Callable[[VisitModel], DataFrame]]] = [
     ("access_barriers", lambda m: a.access_barriers(m.access_grid)),
     ("monthly_performance", lambda m: a.monthly_performance(m.cleaned)),
     ("high_workload_periods", lambda m: a.high_workload_periods(m.capacity)),
-    ("exception_identification", lambda m: a.exception_identification(m.cleaned, m.capacity)),
+    ("exception_identification", lambda m: a.exception_identification(m.cleaned, m.services)),
     ("population_group_utilization", lambda m: a.population_group_utilization(m.cleaned, m.members)),
     ("student_hostel_distribution", lambda m: a.student_hostel_distribution(m.cleaned, m.members)),
     ("symptom_profile_by_group", lambda m: a.symptom_profile_by_group(m.cleaned, m.members)),

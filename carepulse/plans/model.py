@@ -74,6 +74,18 @@ class VisitModel:
         """The service-month capacity table over the cleaned visits."""
         return capacity_ops.capacity_utilization(self.cleaned, self.services)
 
+    def shared(self) -> "VisitModel":
+        """This model with the cleaned visits checkpointed once, for jobs that
+        aggregate them several ways.
+
+        Uses the session's reliable checkpoint folder (``spark.checkpoint.dir``),
+        so the cut survives lost executors; without that setting the plan is
+        simply recomputed per consumer.
+        """
+        if self.spark.sparkContext.getCheckpointDir() is None:
+            return self
+        return self.with_tables(self.cleaned.checkpoint(eager=True))
+
     def with_tables(self, cleaned: DataFrame, capacity: DataFrame | None = None) -> "VisitModel":
         """Same inputs, but derived tables taken from already materialised frames."""
         model = VisitModel(

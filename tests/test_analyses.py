@@ -6,18 +6,29 @@ import pytest
 from conftest import duckdb_over, normalise
 
 from carepulse import jobs
-from carepulse.operators import analyses, capacity
+from carepulse.operators import analyses, capacity, cleaning, kpis, members, quality, views
 from carepulse.operators.model_sql import over_model
 
-STATEMENTS = {
-    "capacity_utilization": over_model("SELECT * FROM capacity_utilization"),
-    "capacity_from_raw": capacity.CAPACITY_FROM_RAW_SQL,
-    **{
-        name[: -len("_SQL")].lower(): getattr(analyses, name)
-        for name in dir(analyses)
-        if name.endswith("_SQL")
-    },
-}
+# Building blocks of other statements, not queries of their own.
+_PARTS = {"AUDITED_VISITS_SQL", "CLEAN_VISITS_SQL", "CAPACITY_UTILIZATION_SQL"}
+
+
+def _statements() -> dict[str, str]:
+    found = {
+        "clean_visits": over_model("SELECT * FROM clean_visits"),
+        "capacity_utilization": over_model("SELECT * FROM capacity_utilization"),
+    }
+    for module in (analyses, capacity, cleaning, kpis, members, quality, views):
+        for name in dir(module):
+            if name.endswith("_SQL") and name not in _PARTS:
+                text = getattr(module, name)
+                if module is cleaning:
+                    text = over_model(text)
+                found[name[: -len("_SQL")].lower()] = text
+    return found
+
+
+STATEMENTS = _statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
