@@ -262,3 +262,46 @@ FROM (SELECT strftime(CAST(try_strptime(visit_date, '%Y-%m-%d') AS DATE), '%Y-%m
       GROUP BY 1, 2) c
 LEFT JOIN service_catalog s ON s.service_category = c.service_category
 """
+
+SERVICE_MONTH_RUNNING_LOAD_SQL = r"""
+WITH v AS (SELECT * FROM clean_visits),
+m AS (SELECT year_month, count(*) AS n FROM v GROUP BY year_month),
+mean_month AS (SELECT CAST(sum(n) AS DOUBLE) / count(*) AS mm FROM m)
+SELECT v.visit_id, v.year_month, v.service_category,
+       count(*) OVER (PARTITION BY v.year_month, v.service_category ORDER BY v.visit_date, v.visit_id NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_count,
+       CAST(count(*) OVER (PARTITION BY v.year_month, v.service_category ORDER BY v.visit_date, v.visit_id NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / greatest(coalesce(s.monthly_capacity, 1), 1) AS utilization_pressure,
+       CAST(m.n AS DOUBLE) / (SELECT mm FROM mean_month) AS month_pressure
+FROM v JOIN m ON v.year_month = m.year_month
+LEFT JOIN service_catalog s ON s.service_category = v.service_category
+"""
+
+ACCESS_MATRIX_BUILD_SQL = r"""
+WITH cats(service_category) AS (VALUES ('General Consultation'), ('Respiratory'), ('Gastrointestinal'),
+  ('Musculoskeletal'), ('Skin'), ('Injury'), ('Preventive Care'), ('Follow-up'), ('Referral Coordination'), ('Other')),
+monthly AS (SELECT service_category, avg(n) AS mean_n FROM (
+  SELECT service_category, year_month, count(*) AS n FROM clean_visits GROUP BY ALL) GROUP BY service_category),
+p AS (SELECT c.service_category,
+        coalesce(m.mean_n / coalesce(s.monthly_capacity, 1), 0.0) AS pressure,
+        coalesce(s.target_wait_time, 25) AS target
+      FROM cats c LEFT JOIN monthly m ON m.service_category = c.service_category
+      LEFT JOIN service_catalog s ON s.service_category = c.service_category),
+segs AS (SELECT DISTINCT student_segment FROM members WHERE student_segment IS NOT NULL),
+g AS (SELECT * FROM segs, p),
+s1 AS (SELECT *, CASE WHEN pressure > 1.18 THEN 'Restricted' WHEN pressure > 1.02 THEN 'Delayed' ELSE 'Available' END AS st,
+                 CASE WHEN pressure > 1.18 THEN 'Waiting Time' WHEN pressure > 1.02 THEN 'Capacity' ELSE 'None' END AS ba FROM g),
+s2 AS (SELECT * REPLACE (
+         CASE WHEN service_category = 'Referral Coordination' THEN 'Referred' ELSE st END AS st,
+         CASE WHEN service_category = 'Referral Coordination' THEN 'Referral' ELSE ba END AS ba) FROM s1),
+s3 AS (SELECT * REPLACE (
+         CASE WHEN student_segment IN ('First Year', 'Hostel Resident') AND st = 'Available' AND pressure > 0.88 THEN 'Delayed' ELSE st END AS st,
+         CASE WHEN student_segment IN ('First Year', 'Hostel Resident') AND st = 'Available' AND pressure > 0.88 THEN 'Scheduling' ELSE ba END AS ba) FROM s2),
+s4 AS (SELECT * REPLACE (
+         CASE WHEN student_segment = 'Day Scholar' AND service_category IN ('Follow-up', 'Preventive Care') AND st = 'Available'
+              THEN 'Scheduling' ELSE ba END AS ba) FROM s3)
+SELECT student_segment, service_category, st AS access_status, ba AS access_barrier,
+       CAST(round_even(target * (1 + greatest(pressure - 0.8, 0.0)), 0) AS INTEGER) AS expected_wait_time
+FROM s4
+"""

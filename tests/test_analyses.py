@@ -8,9 +8,15 @@ from conftest import duckdb_over, normalise
 from carepulse import jobs
 from carepulse.operators import analyses, capacity, cleaning, kpis, members, quality, views
 from carepulse.operators.model_sql import over_model
+from carepulse.plans import publish, report
 
 # Building blocks of other statements, not queries of their own.
 _PARTS = {"AUDITED_VISITS_SQL", "CLEAN_VISITS_SQL", "CAPACITY_UTILIZATION_SQL"}
+# Statements written over the model names rather than wrapped at definition.
+_OVER_MODEL = {
+    "SERVICE_MONTH_RUNNING_LOAD_SQL", "ACCESS_MATRIX_BUILD_SQL", "PERIOD_SNAPSHOT_SQL",
+    "PERIOD_SERVICE_SUMMARY_SQL", "CLEANING_ISSUE_LOG_SQL", "REJECTED_VISIT_ROWS_SQL",
+}
 
 
 def _statements() -> dict[str, str]:
@@ -18,11 +24,11 @@ def _statements() -> dict[str, str]:
         "clean_visits": over_model("SELECT * FROM clean_visits"),
         "capacity_utilization": over_model("SELECT * FROM capacity_utilization"),
     }
-    for module in (analyses, capacity, cleaning, kpis, members, quality, views):
+    for module in (analyses, capacity, cleaning, kpis, members, quality, views, publish, report):
         for name in dir(module):
             if name.endswith("_SQL") and name not in _PARTS:
                 text = getattr(module, name)
-                if module is cleaning:
+                if name in _OVER_MODEL:
                     text = over_model(text)
                 found[name[: -len("_SQL")].lower()] = text
     return found
