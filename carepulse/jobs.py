@@ -32,8 +32,16 @@ def _shared(spark: SparkSession, folder: str) -> VisitModel:
 
 
 def clean_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated, validated, corrected and typed visits."""
-    return _model(spark, folder).cleaned
+    """Deduplicated, validated, corrected and typed visits.
+
+    Runs the whole cleaning step: writes the cleaned table (partitioned by
+    year_month, sorted by visit_date and visit_id), the issue log, the
+    quarantine of removed rows and the raw / cleaned rule reports side by
+    side, and returns the written cleaned table.
+    """
+    root = job_output_dir(spark, "clean_visits", folder)
+    publish.publish_cleaning_outputs(_model(spark, folder), root)
+    return publish.read_published(spark, root, "visits")
 
 
 def cleaning_issue_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +58,9 @@ def rejected_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capacity_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    """Service-month visit counts against monthly capacity."""
-    return _model(spark, folder).capacity
+    """Service-month visit counts against monthly capacity, written as the capacity table."""
+    root = job_output_dir(spark, "capacity_utilization", folder)
+    return materialize(_model(spark, folder).capacity, f"{root}/capacity_utilization")
 
 
 def capacity_from_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,6 +204,9 @@ def quality_before_after(spark: SparkSession, folder: str) -> DataFrame:
         quality.cleaned_rule_checks(m.cleaned, m.members, m.services), m.capacity
     )
     columns = ["stage", "rule_id", "total_rows", "passed_rows", "failed_rows", "pass_rate_pct"]
+    root = job_output_dir(spark, "quality_before_after", folder)
+    raw = materialize(raw, f"{root}/quality_raw")
+    cleaned = materialize(cleaned, f"{root}/quality_cleaned")
     return (
         raw.withColumn("stage", F.lit("raw"))
         .unionByName(cleaned.withColumn("stage", F.lit("cleaned")))

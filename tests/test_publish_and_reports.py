@@ -85,3 +85,19 @@ def test_sketches_stay_within_bounds(spark, medium):
             ranks = [i for i, w in enumerate(waits, start=1) if w == value]
             target = p * n
             assert any(abs(r - target) <= slack + 1 for r in ranks), (row.year_month, row.service_category, p)
+
+
+def test_cleaning_outputs_agree_and_visits_are_sorted(spark, odd, scratch_dir):
+    model = VisitModel.from_folder(spark, odd)
+    counts = publish.publish_cleaning_outputs(model, scratch_dir)
+    log = {r["issue"]: r["rows_affected"] for r in spark.read.parquet(f"{scratch_dir}/issue_log").collect()}
+    assert counts["rejected_visits"] == log["Cleaned dataset row count"]
+    assert counts["visits"] + counts["rejected_visits"] == model.raw_visits.count()
+    quality_cleaned = spark.read.parquet(f"{scratch_dir}/quality_cleaned")
+    assert quality_cleaned.where("rule_id IN ('RULE 1','RULE 2','RULE 3','RULE 4','RULE 6','RULE 7','RULE 8','RULE 9') AND failed_rows > 0").count() == 0
+    # Inside every written file the rows follow (visit_date, visit_id).
+    files = spark.read.parquet(f"{scratch_dir}/visits").withColumn("_file", F.input_file_name())
+    for part in files.select("_file").distinct().collect()[:5]:
+        rows = files.where(F.col("_file") == part["_file"]).select("visit_date", "visit_id").collect()
+        keys = [(r["visit_date"], r["visit_id"] or "") for r in rows]
+        assert keys == sorted(keys)
