@@ -188,17 +188,18 @@ def monthly_visits_by_population_group(spark: SparkSession, folder: str) -> Data
 def data_quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """The ten business rules evaluated on the raw visits."""
     m = _model(spark, folder)
-    checks = quality.raw_rule_checks(m.raw_visits, m.members, m.services)
-    raw_capacity = capacity_ops.capacity_from_raw(m.raw_visits, m.services)
-    return quality.rule_report_from_checks(checks, raw_capacity)
+    return quality.rule_report_from_checks(
+        quality.raw_checks_from_audit(m.audited),
+        capacity_ops.raw_capacity_from_audit(m.audited, m.services),
+    )
 
 
 def quality_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Rule report on raw and on cleaned visits, stacked with a stage label."""
     m = _shared(spark, folder)
     raw = quality.rule_report_from_checks(
-        quality.raw_rule_checks(m.raw_visits, m.members, m.services),
-        capacity_ops.capacity_from_raw(m.raw_visits, m.services),
+        quality.raw_checks_from_audit(m.audited),
+        capacity_ops.raw_capacity_from_audit(m.audited, m.services),
     )
     cleaned = quality.rule_report_from_checks(
         quality.cleaned_rule_checks(m.cleaned, m.members, m.services), m.capacity

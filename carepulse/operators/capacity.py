@@ -96,6 +96,16 @@ def capacity_from_raw(raw: DataFrame, services: DataFrame) -> DataFrame:
     return _capacity_from_counts(counts, services)
 
 
+def raw_capacity_from_audit(audited: DataFrame, services: DataFrame) -> DataFrame:
+    """:func:`capacity_from_raw` read off an audited frame (raw label, parsed date)."""
+    counts = (
+        audited.where(F.col("year_month").isNotNull() & F.col("raw_category").isNotNull())
+        .groupBy("year_month", F.col("raw_category").alias("service_category"))
+        .agg(F.count(F.lit(1)).alias("visit_count"))
+    )
+    return _capacity_from_counts(counts, services)
+
+
 def service_pressure(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Per catalogue category of the survey: mean monthly visits / capacity and target.
 

@@ -113,11 +113,15 @@ def audit_visits(
         if deduplicate
         else raw.repartition("line_no").withColumn("is_first_copy", F.lit(True))
     )
+    raw_labels = known_services.select(
+        F.col("service_category").alias("raw_category"), F.col("known_service").alias("raw_known_service")
+    )
     marked = (
-        firsts
+        firsts.withColumn("raw_category", F.col("service_category"))
         .withColumn("service_category", canonical_category(F.col("service_category")))
         .join(known_students, "student_id", "left")
         .join(known_services, "service_category", "left")
+        .join(raw_labels, "raw_category", "left")
     )
     typed = marked.select(
         "line_no",
@@ -128,7 +132,9 @@ def audit_visits(
         "symptom_category",
         "priority",
         "outcome",
+        "raw_category",
         "is_first_copy",
+        F.coalesce("raw_known_service", F.lit(False)).alias("raw_known_service"),
         F.coalesce("known_student", F.lit(False)).alias("known_student"),
         F.coalesce("known_service", F.lit(False)).alias("known_service"),
         parse_date(F.col("visit_date")).alias("date"),
@@ -169,6 +175,14 @@ def audit_visits(
         F.date_format(visit_date, "yyyy-MM").alias("year_month"),
         referral_fix.alias("referral_fixed"),
         follow_fix.alias("follow_up_fixed"),
+        # Raw-stage readings, for the rule report on the export as delivered.
+        "raw_category",
+        "raw_known_service",
+        "known_student",
+        F.col("wait").alias("raw_wait"),
+        F.col("duration").alias("raw_duration"),
+        F.col("satisfaction").alias("raw_satisfaction"),
+        follow_up.alias("raw_follow_up"),
     )
 
 
