@@ -37,18 +37,18 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for published tables, checkpoints and reports.
 
     ``carepulse.output.dir`` when set, else a ``carepulse`` folder inside the
-    cluster's ``spark.checkpoint.dir``. A job never falls back to a local
-    temporary folder: without either setting it stops with an error.
+    cluster's ``spark.checkpoint.dir``, else inside the session's table
+    warehouse (``spark.sql.warehouse.dir``). A job never picks a temporary
+    folder of its own.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint_dir:
-        return checkpoint_dir.rstrip("/") + "/carepulse"
-    raise RuntimeError(
-        f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a folder shared by the cluster"
-    )
+    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        folder = spark.conf.get(key, None)
+        if folder:
+            return folder.rstrip("/") + "/carepulse"
+    raise RuntimeError(f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a folder shared by the cluster")
 
 
 def job_output_dir(spark: SparkSession, job: str, source: str) -> str:
