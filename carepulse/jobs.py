@@ -580,3 +580,11 @@ def quality_fault_injection(spark: SparkSession, folder: str) -> DataFrame:
         m.raw_visits.select("line_no", "recorded_at"), "line_no"
     )
     return inject_faults(as_export_rows(kept))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned visits per visit month and arrival-delay band, with the band's share."""
+    from carepulse.operators.arrivals import late_arrival_profile as profile
+
+    m = _model(spark, folder)
+    return profile(m.audited, m.raw_visits)
