@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duckdb_over, normalise
+from tests.support import duckdb_over, normalise
 
 from carepulse import jobs
 from carepulse.operators import analyses, arrivals, capacity, cleaning, kpis, members, quality, views

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import duckdb_over, normalise
+from tests.support import duckdb_over, normalise
 
 from carepulse import jobs
 from carepulse.operators import cleaning

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from conftest import normalise
+from tests.support import normalise
 
 from carepulse import jobs
 from carepulse.operators.quality import rank_by_unique_order
