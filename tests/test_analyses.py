@@ -58,3 +58,15 @@ def test_shares_sum_to_hundred(spark, small):
 def test_capacity_counts_add_up_to_cleaned_rows(spark, small):
     total = jobs.capacity_utilization(spark, small).agg({"visit_count": "sum"}).first()[0]
     assert total == jobs.clean_visits(spark, small).count()
+
+
+def test_aggregates_do_not_depend_on_partitioning(spark, odd):
+    names = ["kpi_summary", "monthly_kpis", "symptom_profile_by_group", "duplicate_visit_report"]
+    base = {n: normalise(getattr(jobs, n)(spark, odd).collect()) for n in names}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        for n in names:
+            assert normalise(getattr(jobs, n)(spark, odd).collect()) == base[n], n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -61,3 +61,32 @@ def test_utc_month_ignores_session_time_zone(spark):
         assert df.select(utc_month(F.col("t"))).first()[0] == "2024-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_parse_number_agrees_with_a_plain_python_reading(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pattern = re.compile(r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$")
+
+    def expected(text):
+        if text is None:
+            return None
+        m = pattern.match(text)
+        return float(m.group(1)) if m else None
+
+    texts = st.one_of(
+        st.none(),
+        st.from_regex(r"\A[ ]{0,2}[+-]?[0-9]{0,4}(\.[0-9]{0,3})?[ ]{0,2}\Z"),
+        st.text(alphabet="0123456789 .-+eNa/min", max_size=8),
+    )
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.lists(texts, min_size=1, max_size=30))
+    def check(values):
+        got = _one_column(spark, values, parse_number)
+        assert got == [expected(v) for v in values]
+
+    check()
