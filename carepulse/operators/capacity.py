@@ -197,23 +197,53 @@ def access_matrix(cleaned: DataFrame, members: DataFrame, services: DataFrame) -
     )
 
 
+def running_position(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Adds ``running_count`` = 1 + rows of the same ``group`` ordered before the row.
+
+    The rows are range-partitioned on ``group + order`` (Spark samples the
+    bounds), so every partition holds one contiguous, bounded slice of the
+    global order and a large group spans many partitions. Each row's position
+    inside its (partition, group) slice comes from a window over that slice;
+    the sizes of earlier slices of the same group are prefix-summed over the
+    small (partition, group) aggregate and added. NULLs order first.
+    """
+    keys = [*group, *order]
+    sliced = (
+        df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    within = F.row_number().over(
+        Window.partitionBy("_slice", *group).orderBy(*[F.col(k).asc_nulls_first() for k in order])
+    )
+    positioned = sliced.withColumn("_within", within)
+    sizes = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.coalesce(
+        F.sum("_size").over(
+            Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        F.lit(0),
+    )
+    offsets = sizes.select(
+        F.col("_slice").alias("_s"), *[F.col(g).alias(f"_g_{g}") for g in group], before.alias("_offset")
+    )
+    on = F.col("_slice") == F.col("_s")
+    for g in group:
+        on = on & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return (
+        positioned.join(offsets, on)
+        .withColumn("running_count", (F.col("_offset") + F.col("_within")).cast("long"))
+        .drop("_slice", "_within", "_s", "_offset", *[f"_g_{g}" for g in group])
+    )
+
+
 def running_load(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Each visit's running position in its service-month and the load it puts on capacity.
 
-    The position is computed in two levels so no task holds a whole
-    service-month: per-day counts are prefix-summed over the (at most 31-row)
-    day list of each service-month, and the position inside a day comes from a
-    window partitioned by (service-month, day).
+    The position is ordered by (visit_date, visit_id) and computed with
+    :func:`running_position`, so no task holds a whole service-month (or
+    service-day) however busy it is.
     """
     group = ["year_month", "service_category"]
-    daily = cleaned.groupBy(*group, "visit_date").agg(F.count(F.lit(1)).alias("day_visits"))
-    before_day = F.sum("day_visits").over(
-        Window.partitionBy(*group).orderBy("visit_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = daily.select(*group, "visit_date", F.coalesce(before_day, F.lit(0)).alias("offset"))
-    within_day = F.row_number().over(
-        Window.partitionBy(*group, "visit_date").orderBy(F.col("visit_id").asc_nulls_first())
-    )
     # The monthly aggregate has one row per month, so a window over all of it is tiny.
     monthly = cleaned.groupBy("year_month").agg(F.count(F.lit(1)).alias("month_visits"))
     all_months = Window.partitionBy()
@@ -221,11 +251,8 @@ def running_load(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     month_pressure = monthly.select(
         "year_month", safe_divide(F.col("month_visits"), mean_month).alias("month_pressure")
     )
-    positioned = (
-        cleaned.select("visit_id", *group, "visit_date")
-        .withColumn("pos_in_day", within_day)
-        .join(offsets, [*group, "visit_date"])
-        .withColumn("running_count", (F.col("offset") + F.col("pos_in_day")).cast("long"))
+    positioned = running_position(
+        cleaned.select("visit_id", *group, "visit_date"), group, ["visit_date", "visit_id"]
     )
     capacity = catalog_limits(services).select("service_category", "monthly_capacity")
     return (

@@ -62,3 +62,28 @@ def test_reference_checks(spark, odd):
 def test_reconcile_is_balanced(spark, odd):
     row = jobs.reconcile_counts(spark, odd).first()
     assert row["balanced"] and row["raw_rows"] == 50150
+
+
+def test_running_position_handles_a_hot_group_across_partitionings(spark):
+    import datetime as dt
+
+    from carepulse.operators.capacity import running_position
+
+    # Made-up rows: one group holds most rows, dates repeat, one id is NULL.
+    rows = [("m1", "hot", dt.date(2024, 1, 1 + i % 5), f"V{i:05d}") for i in range(600)]
+    rows += [("m1", "cold", dt.date(2024, 1, 2), f"C{i}") for i in range(7)]
+    rows += [("m1", "hot", dt.date(2024, 1, 3), None)]
+    df = spark.createDataFrame(rows, "ym string, cat string, d date, v string")
+    pdf = pd.DataFrame(rows, columns=["ym", "cat", "d", "v"])
+    pdf["key"] = pdf["v"].fillna("")
+    pdf = pdf.sort_values(["ym", "cat", "d", "key"], kind="stable")
+    pdf["pos"] = pdf.groupby(["ym", "cat"]).cumcount() + 1
+    expected = {(c, v): p for c, v, p in zip(pdf["cat"], pdf["v"], pdf["pos"])}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ["1", "7", "23"]:
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            got = running_position(df, ["ym", "cat"], ["d", "v"]).collect()
+            assert {(r["cat"], r["v"]): r["running_count"] for r in got} == expected, n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
