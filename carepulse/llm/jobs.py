@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.llm import classngrams, decontamination, embeddings, jaccard, language, mixing, secrets, sharding, toxicity
+from carepulse.llm import classngrams, decontamination, embeddings, jaccard, language, lines, mixing, secrets, sharding, toxicity
 from carepulse.llm.storage import read_table
 
 
@@ -27,6 +27,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of several lines that another document has too."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return language.predicted_languages(read_table(spark, folder, "documents"))

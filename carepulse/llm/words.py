@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,8 @@ def ascii_lower(text: Column) -> Column:
 def held_out(doc_id: Column, folds: int, fold: int = 0) -> Column:
     """Whether a document belongs to the given fold of its id's checksum; null ids never do."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
