@@ -194,9 +194,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
     distinct = stored(distinct.select("s1", "s2", "one.*", "least", "n", "sketches", F.monotonically_increasing_id().alias("node")))
     placed = distinct.select("node", "n", F.posexplode("sketches").alias("number", "bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("docs"), F.sum("n").alias("total")).filter("docs > 1")
+    shared = placed.groupBy("bucket").agg(
+        F.min("number").alias("number"), F.count("*").alias("docs"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("node")).alias("same")
+    ).filter("docs > 1")
+    # Documents that share several sketches meet in several buckets; one of equal buckets is enough.
+    shared = shared.groupBy("same", "docs", "total").agg(F.min(F.struct("number", "bucket")).alias("first"))
     blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    members = stored(placed.join(shared.select("bucket", blocks.alias("blocks")), "bucket"))
+    members = stored(placed.join(shared.select("first.bucket", blocks.alias("blocks")), "bucket"))
     grams = stored(_shingle_sets(docs, distinct.select("node", "doc_id", "text_key").join(members.select("node").distinct(), "node")))
 
     # First round: a few sketches, each crowded bucket in blocks that meet other documents in every sketch.
