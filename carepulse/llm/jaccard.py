@@ -31,7 +31,7 @@ SKETCHES = 30
 # Sketches that the first round of linking uses; the second uses all.
 FIRST_SKETCHES = 3
 # Documents and shingles of a bucket from which it is compared in blocks.
-BLOCK_DOCS = 256
+BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 1 << 20
 _WORDS_HELD = 400_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -219,7 +219,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     small = F.ceil((F.col("docs") - F.col("most")) * 2 / BLOCK_DOCS).cast("int")
     open_ = open_.select("bucket", "largest", F.least(small, F.col("docs").cast("int")).alias("small"))
     mine = lambda n: F.pmod(F.xxhash64("node", "bucket"), n).cast("int")
-    again = known.join(open_, "bucket").withColumn("large", F.col("blocks") * 2)
+    again = known.join(open_, "bucket").withColumn("large", F.col("blocks"))
     outside = F.col("component") != F.col("largest")
     others = F.sequence(F.lit(0), F.col("small") - 1)
     mates = F.when(
