@@ -40,7 +40,7 @@ def random_windows(string: str, threshold: float, window: int = WINDOW) -> list[
     if len(string) < window:
         return []
     # Entropy is log2(window) - sum(n * log2 n) / window over the symbol counts n.
-    weight = [0.0] + [n * math.log2(n) for n in range(1, window + 1)]
+    weight = [0.0] + [n * math.log2(n) for n in range(1, window + 2)]
     most = (math.log2(window) - threshold) * window + 1e-9
     counts: dict[str, int] = {}
     total, spans = 0.0, []
