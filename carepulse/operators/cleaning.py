@@ -57,8 +57,8 @@ def first_copies(raw: DataFrame) -> DataFrame:
     return raw.groupBy("visit_id").agg(F.min("line_no").alias("line_no"))
 
 
-def mark_first_copies(raw: DataFrame) -> DataFrame:
-    """All raw rows with ``is_first_copy``: true for the kept copy of its visit_id.
+def mark_first_copies(raw: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """All raw rows (or ``rows``, the same ones with more columns) with ``is_first_copy``: true for the kept copy of its visit_id.
 
     The raw rows are hash-partitioned by ``line_no`` up front: the join with the
     first-copy list needs exactly that exchange, and making it explicit means
@@ -67,7 +67,7 @@ def mark_first_copies(raw: DataFrame) -> DataFrame:
     """
     firsts = first_copies(raw).select("line_no", F.lit(True).alias("is_first_copy"))
     return (
-        raw.repartition("line_no")
+        (raw if rows is None else rows).repartition("line_no")
         .join(firsts, "line_no", "left")
         .withColumn("is_first_copy", F.coalesce("is_first_copy", F.lit(False)))
     )
@@ -104,14 +104,18 @@ def audit_visits(
     correction flags ``referral_fixed`` / ``follow_up_fixed``. With
     ``deduplicate=False`` the rows are taken as already one per visit_id.
     """
-    known_students = key_marker(members, "student_id", "known_student")
+    # ``student_id`` is unique among members. The walk-in account holds a large share
+    # of all visits: joined first, straight from the scan and followed by an exchange
+    # on line_no, its rows can be split over many tasks.
+    known_students = members.where(F.col("student_id").isNotNull()).select("student_id", F.lit(True).alias("known_student"))
+    of_members = raw.join(known_students, "student_id", "left")
     known_services = bounded_broadcast(
         key_marker(services, "service_category", "known_service")
     )
     firsts = (
-        mark_first_copies(raw)
+        mark_first_copies(raw, of_members)
         if deduplicate
-        else raw.repartition("line_no").withColumn("is_first_copy", F.lit(True))
+        else of_members.repartition("line_no").withColumn("is_first_copy", F.lit(True))
     )
     raw_labels = known_services.select(
         F.col("service_category").alias("raw_category"), F.col("known_service").alias("raw_known_service")
@@ -119,7 +123,6 @@ def audit_visits(
     marked = (
         firsts.withColumn("raw_category", F.col("service_category"))
         .withColumn("service_category", canonical_category(F.col("service_category")))
-        .join(known_students, "student_id", "left")
         .join(known_services, "service_category", "left")
         .join(raw_labels, "raw_category", "left")
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-# Row counts already checked in this process, keyed by the plan's semantic hash,
-# so building several plans over the same dimension counts it once.
-_checked_rows: dict[int, int] = {}
+# Row counts already checked in this process, keyed by the plan's semantic hash
+# and the size of its tables, so a dimension is counted once until it changes.
+_checked_rows: dict[tuple[int, str], int] = {}
 
 
 def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -27,7 +27,8 @@ def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> Da
     The check reads at most ``row_limit + 1`` rows, so it stays cheap even
     when the table turns out to be large.
     """
-    key = df.semanticHash()
+    size = str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    key = (df.semanticHash(), size)
     rows = _checked_rows.get(key)
     if rows is None:
         rows = df.limit(row_limit + 1).count()

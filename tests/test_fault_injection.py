@@ -14,10 +14,11 @@ def test_injected_counts_show_in_rule_report_and_issue_log(spark, small):
     kept = model.audited.where(F.col("reason").isNull()).join(
         model.raw_visits.select("line_no", "recorded_at"), "line_no"
     )
-    spec = {"duplicate": 7, "missing_student": 5, "negative_wait": 4, "impossible_duration": 3,
-            "invalid_satisfaction": 6, "unknown_category": 2, "invalid_date": 3, "unknown_student": 4}
+    spec = {"sent_twice": 7, "no_member": 5, "wait_below_zero": 4, "endless_consultation": 3, "score_off_scale": 6,
+            "foreign_service": 2, "service_alias": 5, "unreadable_day": 3, "stranger": 4,
+            "referral_not_in_outcome": 2, "referral_flag_only": 6}
     corrupted = inject_faults(as_export_rows(kept), spec, seed=7).cache()
-    assert corrupted.count() == kept.count() + spec["duplicate"]
+    assert corrupted.count() == kept.count() + spec["sent_twice"]
     report = {
         r["rule_id"]: r["failed_rows"]
         for r in quality.rule_report_from_checks(
@@ -25,22 +26,25 @@ def test_injected_counts_show_in_rule_report_and_issue_log(spark, small):
             capacity.capacity_from_raw(corrupted, model.services),
         ).collect()
     }
-    assert report["RULE 1"] == spec["negative_wait"]
-    assert report["RULE 2"] == spec["impossible_duration"]
-    assert report["RULE 3"] == spec["missing_student"] + spec["unknown_student"]
-    assert report["RULE 4"] == spec["unknown_category"]
-    assert report["RULE 5"] == 2 * spec["duplicate"]
-    assert report["RULE 7"] == spec["invalid_satisfaction"]
-    assert report["RULE 8"] == spec["invalid_date"]
+    assert report["RULE 1"] == spec["wait_below_zero"]
+    assert report["RULE 2"] == spec["endless_consultation"]
+    assert report["RULE 3"] == spec["no_member"] + spec["stranger"]
+    assert report["RULE 4"] == spec["foreign_service"] + spec["service_alias"]
+    assert report["RULE 5"] == 2 * spec["sent_twice"]
+    assert report["RULE 6"] == spec["referral_not_in_outcome"] + spec["referral_flag_only"]
+    assert report["RULE 7"] == spec["score_off_scale"]
+    assert report["RULE 8"] == spec["unreadable_day"]
     log = {
         r["issue"]: r["rows_affected"]
         for r in cleaning.issue_log_from_audit(
             cleaning.audit_visits(corrupted, model.members, model.services)
         ).collect()
     }
-    assert log["Duplicate visit IDs"] == spec["duplicate"]
-    assert log["Missing student ID"] == spec["missing_student"]
-    assert log["Cleaned dataset row count"] == sum(spec.values())
+    assert log["Duplicate visit IDs"] == spec["sent_twice"]
+    assert log["Missing student ID"] == spec["no_member"]
+    assert log["Referral flag inconsistent with outcome"] == report["RULE 6"]
+    harmless = spec["service_alias"] + report["RULE 6"]
+    assert log["Cleaned dataset row count"] == sum(spec.values()) - harmless
     corrupted.unpersist()
 
 
