@@ -114,3 +114,33 @@ def test_result_independent_of_partitioning(spark, small):
             assert normalise(jobs.clean_visits(spark, small).collect()) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_walk_in_account_is_split_over_tasks(spark, data_root, scratch_dir):
+    """With members joined by shuffle, adaptive execution divides the account's rows."""
+    from carepulse.operators import analyses
+    from carepulse.plans.model import VisitModel
+
+    model = VisitModel.from_folder(spark, f"{data_root}/sf0.1")
+    # Spark splits an account along the files it arrived in, so there must be several.
+    model.raw_visits.repartition(16).write.parquet(f"{scratch_dir}/visits")
+    visits = spark.read.parquet(f"{scratch_dir}/visits")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        cleaned = cleaning.clean_visits(visits, model.members, model.services)
+        for result in (analyses.monthly_visit_volume(cleaned), analyses.department_level_utilization(cleaned, model.members)):
+            result.collect()
+            assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
