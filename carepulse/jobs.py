@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import analyses, approx, cleaning, kpis, members, quality, views
+from carepulse.operators import analyses, approx, cleaning, demand, kpis, members, page_cube, quality, views
 from carepulse.operators import capacity as capacity_ops
-from carepulse.plans import publish, report
+from carepulse.plans import publish, report, review
 from carepulse.plans.model import VisitModel
 from carepulse.session import job_output_dir
+from carepulse.sources import read_table
 from carepulse.sources.store import materialize, write_table
 
 
@@ -455,6 +456,52 @@ def filtered_visit_overview(
     return views.filtered_visit_overview(m.cleaned, m.members, population, period)
 
 
+def page_filter_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of all pages for every population group and month, written for the pages.
+
+    The table is sorted by population and period, so a page reads only its own row groups.
+    """
+    m = _shared(spark, folder)
+    selection = ["population", "period", "breakdown", "label"]
+    cube = page_cube.page_filter_cube(m.cleaned, m.members)
+    ordered = cube.repartitionByRange(*selection).sortWithinPartitions(*selection)
+    return materialize(ordered, f"{job_output_dir(spark, 'page_filter_cube', folder)}/cube")
+
+
+# --- demand ------------------------------------------------------------------------------
+
+
+def staff_workload_vs_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits handled per service area and month against the staff's targets."""
+    m = _shared(spark, folder)
+    return demand.staff_workload_vs_target(m.cleaned, m.staff, read_table(spark, folder, "visit_handling"))
+
+
+def access_matrix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Surveyed access grid against the matrix derived from visits, cell by cell."""
+    m = _model(spark, folder)
+    return demand.access_matrix_drift(m.access_grid, capacity_ops.access_matrix(m.cleaned, m.members, m.services))
+
+
+def capacity_backlog_whatif(
+    spark: SparkSession, folder: str, extra_pct: tuple[int, ...] = (0, 10, 25)
+) -> DataFrame:
+    """Backlog of each service and month under its capacity plus ``extra_pct`` percent."""
+    m = _model(spark, folder)
+    return demand.capacity_backlog_whatif(m.cleaned, m.services, extra_pct)
+
+
+def follow_up_return(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Follow-ups per month and service that led to a return visit in time."""
+    return demand.follow_up_return(_shared(spark, folder).cleaned, days)
+
+
+def wait_spike_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with unusually long waits, written to a review table that keeps people's decisions."""
+    spikes = demand.wait_spike_review(_model(spark, folder).cleaned)
+    return review.refresh_reviews(spikes, job_output_dir(spark, "wait_spike_review", folder))
+
+
 # --- individuals -------------------------------------------------------------------------
 
 
@@ -483,6 +530,11 @@ def member_service_mix(spark: SparkSession, folder: str) -> DataFrame:
     return members.member_service_mix(_model(spark, folder).cleaned)
 
 
+def population_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Individuals of each population group in id order, to choose a person from."""
+    return members.population_members(read_table(spark, folder, "members"))
+
+
 # --- reports ---------------------------------------------------------------------------
 
 

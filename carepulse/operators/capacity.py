@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carepulse import config
 from carepulse.functions import parse_date, percent_of, round_half_even, safe_divide
 from carepulse.operators.lookup import bounded_broadcast
+from carepulse.session import checkpointed
 
 CAPACITY_COLUMNS = [
     "year_month",
@@ -206,9 +207,12 @@ def running_position(df: DataFrame, group: list[str], order: list[str]) -> DataF
     inside its (partition, group) slice comes from a window over that slice;
     the sizes of earlier slices of the same group are prefix-summed over the
     small (partition, group) aggregate and added. NULLs order first.
+
+    The sliced rows are checkpointed: both branches then read the same slices,
+    also when a lost executor makes Spark partition the rows again.
     """
     keys = [*group, *order]
-    sliced = (
+    sliced = checkpointed(
         df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
         .withColumn("_slice", F.spark_partition_id())
     )

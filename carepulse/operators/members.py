@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import round_half_even, safe_divide
+from carepulse.operators.capacity import running_position
 from carepulse.operators.model_sql import over_model
 
 HISTORY_COLUMNS = [
@@ -73,6 +74,18 @@ def member_service_mix(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("student_id", "service_category").agg(F.count(F.lit(1)).alias("visits"))
 
 
+def population_members(members: DataFrame) -> DataFrame:
+    """Every individual with their place among all members and in their population group.
+
+    Ids are in code point order; a page shows the slice of positions it needs.
+    """
+    ids = members.select("student_id", "population_group")
+    overall = running_position(ids, [], ["student_id"]).withColumnRenamed("running_count", "position")
+    return running_position(overall, ["population_group"], ["student_id"]).withColumnRenamed(
+        "running_count", "group_position"
+    )
+
+
 # --- Reference statements in DuckDB SQL ------------------------------------
 
 MEMBER_VISIT_SUMMARY_SQL = over_model(r"""
@@ -92,3 +105,9 @@ SELECT student_id, visit_date, count(*) AS visits FROM clean_visits GROUP BY stu
 MEMBER_SERVICE_MIX_SQL = over_model(r"""
 SELECT student_id, service_category, count(*) AS visits FROM clean_visits GROUP BY student_id, service_category
 """)
+
+POPULATION_MEMBERS_SQL = r"""
+SELECT student_id, population_group, row_number() OVER (ORDER BY student_id) AS position,
+       row_number() OVER (PARTITION BY population_group ORDER BY student_id) AS group_position
+FROM members
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution (partition coalescing, skew
 # splitting of the hot walk-in account, runtime broadcast of small sides),
@@ -55,3 +55,14 @@ def job_output_dir(spark: SparkSession, job: str, source: str) -> str:
     """Output folder of ``job`` run on the inputs at ``source`` (stable across runs)."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{tag}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` cut from its lineage in the cluster's checkpoint folder.
+
+    Takes ``spark.checkpoint.dir`` when set, else a folder under :func:`output_root`.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{output_root(spark)}/checkpoints")
+    return df.checkpoint()

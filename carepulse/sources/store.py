@@ -71,3 +71,41 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath, fs = _hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+# --- sets of tables that change together -------------------------------------
+# A set lives in one of two slots under its root. A run fills the slot that
+# readers do not use, then adds a small numbered marker that names it; readers
+# follow the highest number. The only good copy is never overwritten, and a run
+# that stops midway leaves readers on the earlier set.
+
+SLOTS = ("a", "b")
+_MARKERS = "_published"
+
+
+def _last_marker(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    hpath, fs = _hadoop_path(spark, f"{root}/{_MARKERS}")
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    if not names:
+        return 0, None
+    number, slot = max(names).split("-")
+    return int(number), slot
+
+
+def current_slot(spark: SparkSession, root: str) -> str | None:
+    """Folder of the set that readers use, None before the first one is complete."""
+    _, slot = _last_marker(spark, root)
+    return None if slot is None else f"{root}/{slot}"
+
+
+def free_slot(spark: SparkSession, root: str) -> str:
+    """Folder that the next set is written to."""
+    _, slot = _last_marker(spark, root)
+    return f"{root}/{SLOTS[1] if slot == SLOTS[0] else SLOTS[0]}"
+
+
+def switch_to_slot(spark: SparkSession, root: str, folder: str) -> None:
+    """Make the complete set in ``folder`` the one that readers use."""
+    number, _ = _last_marker(spark, root)
+    hpath, fs = _hadoop_path(spark, f"{root}/{_MARKERS}/{number + 1:010d}-{folder.rsplit('/', 1)[1]}")
+    fs.create(hpath, False).close()

@@ -76,6 +76,13 @@ ACCESS_GRID_SCHEMA = _schema(
     ("expected_wait_time", _I),
 )
 
+# Log of who handled which visit.
+VISIT_HANDLING_SCHEMA = _schema(
+    ("handling_id", _L),
+    ("visit_id", _S),
+    ("staff_id", _S),
+)
+
 # Cleaned visit table, the input of every analysis.
 CLEAN_VISITS_SCHEMA = _schema(
     ("visit_id", _S),
@@ -114,6 +121,7 @@ INPUT_SCHEMAS = {
     "service_catalog": SERVICE_CATALOG_SCHEMA,
     "care_staff": CARE_STAFF_SCHEMA,
     "access_grid": ACCESS_GRID_SCHEMA,
+    "visit_handling": VISIT_HANDLING_SCHEMA,
 }
 
 

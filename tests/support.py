@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-INPUT_TABLES = ["visit_records", "members", "service_catalog", "care_staff", "access_grid"]
+INPUT_TABLES = ["visit_records", "members", "service_catalog", "care_staff", "access_grid", "visit_handling"]
 
 
 def duckdb_over(folder: str):

@@ -6,7 +6,9 @@ import pytest
 from tests.support import duckdb_over, normalise
 
 from carepulse import jobs
-from carepulse.operators import analyses, arrivals, capacity, cleaning, kpis, members, quality, views
+from carepulse.operators import (
+    analyses, arrivals, capacity, cleaning, demand, kpis, members, page_cube, quality, views,
+)
 from carepulse.operators.model_sql import over_model
 from carepulse.plans import publish, report
 
@@ -24,7 +26,9 @@ def _statements() -> dict[str, str]:
         "clean_visits": over_model("SELECT * FROM clean_visits"),
         "capacity_utilization": over_model("SELECT * FROM capacity_utilization"),
     }
-    for module in (analyses, arrivals, capacity, cleaning, kpis, members, quality, views, publish, report):
+    for module in (
+        analyses, arrivals, capacity, cleaning, demand, kpis, members, page_cube, quality, views, publish, report,
+    ):
         for name in dir(module):
             if name.endswith("_SQL") and name not in _PARTS:
                 text = getattr(module, name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from carepulse import jobs
@@ -12,6 +13,7 @@ from carepulse.operators.approx import approx_median_wait_by_service, approx_mon
 from carepulse.plans import publish, report
 from carepulse.plans.catalog import analysis_names
 from carepulse.plans.model import VisitModel
+from carepulse.sources.store import current_slot
 
 
 def test_publish_replaces_and_counts_match_sources(spark, small, scratch_dir):
@@ -22,7 +24,7 @@ def test_publish_replaces_and_counts_match_sources(spark, small, scratch_dir):
     assert first["visits"] == model.cleaned.count()
     assert first["access_grid"] == model.access_grid.count()
     assert first["capacity_utilization"] == model.capacity.count()
-    assert os.path.isdir(f"{scratch_dir}/visits/year_month=2024-01")
+    assert os.path.isdir(f"{current_slot(spark, scratch_dir)}/visits/year_month=2024-01")
 
 
 def test_rebuild_only_when_a_table_is_missing_or_incomplete(spark, small, scratch_dir):
@@ -33,12 +35,30 @@ def test_rebuild_only_when_a_table_is_missing_or_incomplete(spark, small, scratc
     assert not any(rebuilt for _, rebuilt, _ in reused)
     assert [r[2] for r in reused] == [r[2] for r in built]
     # A table folder without its commit marker stands for a run that stopped midway.
-    os.remove(f"{scratch_dir}/capacity_utilization/_SUCCESS")
+    os.remove(f"{current_slot(spark, scratch_dir)}/capacity_utilization/_SUCCESS")
     again = publish.rebuild_if_missing(model, scratch_dir)
     assert all(rebuilt for _, rebuilt, _ in again)
     assert [r[2] for r in again] == [r[2] for r in built]
 
 
+def test_a_stop_while_publishing_leaves_the_earlier_tables(spark, small, scratch_dir, monkeypatch):
+    model = VisitModel.from_folder(spark, small)
+    before = publish.publish_model_tables(model, scratch_dir)
+    folder = current_slot(spark, scratch_dir)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(publish, "audit_published", stop)
+    half = VisitModel(
+        spark, model.raw_visits.where("line_no % 2 = 0"), model.members, model.services, model.staff, model.access_grid
+    )
+    with pytest.raises(KeyboardInterrupt):
+        publish.publish_model_tables(half, scratch_dir)
+    assert current_slot(spark, scratch_dir) == folder
+    assert [(name, publish.read_published(spark, folder, name).count()) for name, _ in before] == before
+
+
 def test_bronze_ingest_is_a_lossless_copy(spark, odd, scratch_dir):
     model = VisitModel.from_folder(spark, odd)
     bronze = publish.ingest_visit_records(model.raw_visits, f"{scratch_dir}/bronze")
