@@ -73,6 +73,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path`` in name order (none when it does not exist)."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def add_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 # --- sets of tables that change together -------------------------------------
 # A set lives in one of two slots under its root. A run fills the slot that
 # readers do not use, then adds a small numbered marker that names it; readers
@@ -107,5 +121,4 @@ def free_slot(spark: SparkSession, root: str) -> str:
 def switch_to_slot(spark: SparkSession, root: str, folder: str) -> None:
     """Make the complete set in ``folder`` the one that readers use."""
     number, _ = _last_marker(spark, root)
-    hpath, fs = _hadoop_path(spark, f"{root}/{_MARKERS}/{number + 1:010d}-{folder.rsplit('/', 1)[1]}")
-    fs.create(hpath, False).close()
+    add_marker(spark, f"{root}/{_MARKERS}/{number + 1:010d}-{folder.rsplit('/', 1)[1]}")
