@@ -8,10 +8,13 @@ with them; nothing is computed until the caller acts on the result.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import analyses, approx, cleaning, demand, kpis, members, page_cube, quality, views
+from carepulse.operators import analyses, approx, cleaning, demand, extract, kpis, members, page_cube, quality, views
 from carepulse.operators import capacity as capacity_ops
 from carepulse.plans import publish, report, review
 from carepulse.plans.model import VisitModel
@@ -614,6 +617,20 @@ def rebuild_if_missing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rebuilt boolean, row_count bigint")
 
 
+def deidentified_visit_extract(
+    spark: SparkSession, folder: str, secret: str | None = None, k: int = 10
+) -> DataFrame:
+    """Written extract of the visits for use outside the clinic.
+
+    ``secret`` defaults to the environment variable CAREPULSE_EXTRACT_SECRET. Without
+    either, a random one is used once, and tokens then match within this extract only.
+    """
+    key = (secret or os.environ.get("CAREPULSE_EXTRACT_SECRET") or secrets.token_hex(32)).encode()
+    m = _shared(spark, folder)
+    visits = extract.deidentified_visits(m.cleaned, m.members, key, k)
+    return materialize(visits, f"{job_output_dir(spark, 'deidentified_visit_extract', folder)}/extract")
+
+
 def incremental_visit_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Load raw visits month by month into the cleaned table by merging on visit_id."""
     from carepulse.streaming.incremental import incremental_visit_merge as merge
