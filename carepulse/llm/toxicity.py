@@ -4,7 +4,9 @@ Disguised words are read as the output of a noisy channel: look-alike symbols
 stand for letters, letters repeat, separators stand between them. A Viterbi
 search over the possible readings, under a letter trigram model of the whole
 corpus, restores the likeliest word; the restored words are then scored with a
-lexicon learned from labelled documents.
+lexicon learned from labelled documents. How much evidence makes a document
+toxic is learned as well, since a long clean text has a suspicious word by
+chance.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ import math
 import re
 import string
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +46,10 @@ RELIABLE = 0.75
 LEXICON_WORDS = 20_000
 # Score of a text without any sign of toxicity.
 FLOOR = 0.01
+# Log odds beyond which more evidence changes nothing.
+MOST_EVIDENCE = 20.0
+# Weights of (1, evidence, log words) before any document is seen: the plain sum of evidence.
+PLAIN_SUM = (0.0, 1.0, 0.0)
 PREFIXES = (4, 5, 6, 7, 8)
 _WORDS_HELD = 400_000
 
@@ -176,8 +183,33 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS)
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """``lexicon`` has the share of toxic documents by sign, ``weights`` those of :func:`features`."""
+
     letters: LetterModel
     lexicon: dict[str, float]
+    weights: tuple[float, ...] = PLAIN_SUM
+
+
+def features(shares: Iterable[float], words: int) -> tuple[float, ...]:
+    """Constant, summed log odds of the suspicious words, and log length of a text."""
+    return 1.0, min(MOST_EVIDENCE, sum(math.log(share / (1 - share)) for share in shares)), math.log1p(words)
+
+
+def fit_weights(rows: np.ndarray, toxic: np.ndarray, pull: float = 0.1, steps: int = 2000) -> tuple[float, ...]:
+    """Logistic regression of ``toxic`` on ``rows``, pulled towards the plain sum of evidence.
+
+    Every step uses the same bound on the curvature, so the fit always
+    improves, also where a feature separates the classes.
+    """
+    weights = prior = np.array(PLAIN_SUM)
+    bound = np.linalg.inv(rows.T @ rows / 4 + pull * np.eye(len(prior)))
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -40, 40)))
+        step = bound @ (rows.T @ (toxic - chance) - pull * (weights - prior))
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return tuple(weights.tolist())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = None) -> ToxicityModel:
@@ -185,7 +217,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
 
     ``training`` selects the labels to learn from. A sign enters the lexicon
     when most documents that have it are toxic and the log-likelihood ratio
-    against the base rate rules out chance.
+    against the base rate rules out chance. The same sample, three numbers for
+    each document, then fits the weights of evidence and length.
     """
     letters = fit_letters(docs)
     sample = labelled_sample(docs, labels if training is None else labels.filter(training))
@@ -200,25 +233,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
         .orderBy(F.desc("evidence"), "sign")
         .limit(LEXICON_WORDS)
     )
-    return ToxicityModel(letters, {row.sign: row.share for row in strong.collect()})
+    model = ToxicityModel(letters, {row.sign: row.share for row in strong.collect()})
+    if not model.lexicon:
+        return model
+    seen = sample.select("toxic", toxicity(F.col("text"), model).alias("found"))
+    seen = seen.select("toxic", "found.evidence", "found.length").filter("evidence > 0").orderBy("toxic", "evidence", "length").toPandas()
+    rows = np.column_stack([np.ones(len(seen)), seen["evidence"], seen["length"]])
+    return replace(model, weights=fit_weights(rows, seen["toxic"].to_numpy()))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Struct (score, words) of each text: its chance of being toxic and the restored words behind it.
+    """Struct (score, words, evidence, length) of each text: its chance of being toxic,
+    the restored words behind it and the features it follows from.
 
-    Signs count as independent: the score is one less the chance that none of
-    them is right. Null and empty texts, and texts without a sign, score 0.01.
+    Null and empty texts, and texts without a sign, score 0.01.
     """
-    result = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.string()))])
+    result = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.string())), ("evidence", pa.float64()), ("length", pa.float64())])
 
-    @F.arrow_udf("score double, words array<string>")
+    @F.arrow_udf("score double, words array<string>, evidence double, length double")
     def score(texts: pa.Array) -> pa.Array:
         reader, lexicon = Reader(model.letters), model.lexicon
         harmless: set[str] = set()
         rows = []
-        for text in texts:
+        for text in (x.as_py() or "" for x in texts):
             found: dict[str, float] = {}
-            for token, words in reader.words(text.as_py(), harmless).items():
+            for token, words in reader.words(text, harmless).items():
                 shares = {word: max(lexicon.get(sign, 0.0) for sign in signs(word)) for word in words}
                 shares = {word: share for word, share in shares.items() if share}
                 found.update(shares)
@@ -226,8 +265,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
                     harmless.add(token)
             if len(harmless) > _WORDS_HELD:
                 harmless.clear()
-            score = 1 - (1 - FLOOR) * math.prod(1 - share for share in found.values())
-            rows.append({"score": score, "words": sorted(found)})
+            values = features(found.values(), len(text.split()) if found else 0)
+            odds = sum(weight * value for weight, value in zip(model.weights, values))
+            chance = 1 / (1 + math.exp(-max(-40.0, min(40.0, odds)))) if found else FLOOR
+            rows.append({"score": chance, "words": sorted(found), "evidence": values[1], "length": values[2]})
         return pa.array(rows, result)
 
     return score(text)

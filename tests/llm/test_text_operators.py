@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from carepulse.llm import classngrams, language, secrets, toxicity
@@ -89,3 +90,12 @@ def test_token_counts_and_base_score(spark):
     assert sorted(r.base_score for r in found) == pytest.approx(wanted)
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
     assert classngrams.text_scores(docs.filter("false")).count() == 0
+
+
+def test_weak_signs_count_less_in_clean_texts():
+    # Toxic texts have three weak signs, clean ones a single one by chance.
+    rows = [toxicity.features([0.9] * 3, 50)] * 40 + [toxicity.features([0.9], 900)] * 60
+    weights = toxicity.fit_weights(np.array(rows), np.array([1] * 40 + [0] * 60))
+    odds = np.array([rows[0], rows[-1]]) @ weights
+    assert odds[0] > 0 > odds[1]
+    assert toxicity.fit_weights(np.zeros((0, 3)), np.zeros(0)) == toxicity.PLAIN_SUM
