@@ -38,6 +38,8 @@ _EDGES = string.punctuation.replace("@", "").replace("$", "")
 
 # Most labelled documents that the lexicon is learned from.
 SAMPLE_ROWS = 20_000
+# About as many of them fit the three weights of a document's score.
+WEIGHT_ROWS = 5_000
 # Nats of evidence from which a word counts as a sign of toxicity and not as chance.
 EVIDENCE = 12.0
 # Share of toxic documents among those with a sign, from which it enters the lexicon.
@@ -217,8 +219,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
 
     ``training`` selects the labels to learn from. A sign enters the lexicon
     when most documents that have it are toxic and the log-likelihood ratio
-    against the base rate rules out chance. The same sample, three numbers for
-    each document, then fits the weights of evidence and length.
+    against the base rate rules out chance. A part of the sample, three numbers
+    for each document, then fits the weights of evidence and length.
     """
     letters = fit_letters(docs)
     sample = labelled_sample(docs, labels if training is None else labels.filter(training))
@@ -236,7 +238,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
     model = ToxicityModel(letters, {row.sign: row.share for row in strong.collect()})
     if not model.lexicon:
         return model
-    seen = sample.select("toxic", toxicity(F.col("text"), model).alias("found"))
+    part = F.pmod(F.xxhash64("text"), F.lit(size)) < WEIGHT_ROWS
+    seen = sample.filter(part).select("toxic", toxicity(F.col("text"), model).alias("found"))
     seen = seen.select("toxic", "found.evidence", "found.length").filter("evidence > 0").orderBy("toxic", "evidence", "length").toPandas()
     rows = np.column_stack([np.ones(len(seen)), seen["evidence"], seen["length"]])
     return replace(model, weights=fit_weights(rows, seen["toxic"].to_numpy()))
