@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 from tests.support import normalise
 
 from carepulse import jobs
-from carepulse.operators.quality import rank_by_unique_order
+from carepulse.operators.quality import CONTENT_COLUMNS, duplicate_visit_report
 
 
 def test_duplicate_report_matches_brute_force(spark, odd):
@@ -28,16 +29,19 @@ def test_duplicate_report_matches_brute_force(spark, odd):
     assert normalise(got) == normalise(expected)
 
 
-def test_block_ranking_handles_a_hot_group(spark):
-    # A made-up table where one group holds most rows and spans many blocks.
-    rows = [("hot" if i % 4 else "cold", i * 3) for i in range(400)] + [(None, 5000), (None, 5001)]
-    df = spark.createDataFrame(rows, "g string, o long")
-    ranked = rank_by_unique_order(df, "g", "o", block=16)
-    got = {(r["g"], r["o"]): r["rank_in_group"] for r in ranked.collect()}
-    pdf = pd.DataFrame(rows, columns=["g", "o"])
-    pdf["r"] = pdf.fillna({"g": "\x00"}).groupby("g")["o"].rank(method="first").astype(int)
-    expected = {(None if pd.isna(g) else g, o): r for g, o, r in pdf.itertuples(index=False)}
+def test_duplicate_report_spreads_a_hot_id_and_rows_without_id(spark):
+    # Made-up rows: one id holds most of them and, like the missing ids, spans many blocks.
+    ids = ["hot" if i % 4 else None for i in range(400)] + ["pair", "single", "pair"]
+    rows = [(i * 3, visit_id, "b" if i == 402 else "a") for i, visit_id in enumerate(ids)]
+    df = spark.createDataFrame(rows, "line_no long, visit_id string, outcome string")
+    df = df.withColumns({c: F.lit("x") for c in CONTENT_COLUMNS if c not in df.columns})
+    got = {(r["visit_id"], r["line_no"]): tuple(r)[2:] for r in duplicate_visit_report(df, block=16).collect()}
+    pdf = pd.DataFrame(rows, columns=["o", "g", "c"]).fillna({"g": "none"})
+    pdf["r"] = pdf.groupby("g")["o"].rank(method="first").astype(int)
+    pdf["n"] = pdf.groupby("g")["o"].transform("size")
+    expected = {(None if r.g == "none" else r.g, r.o): (r.n, r.r, r.g != "pair") for r in pdf.itertuples() if r.n > 1}
     assert got == expected
+    assert duplicate_visit_report(df.where("false")).count() == 0
 
 
 def test_rule_report_on_cleaned_rows_passes_rules_one_to_nine(spark, odd):
