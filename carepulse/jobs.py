@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import analyses, approx, cleaning, demand, extract, kpis, members, page_cube, quality, views
 from carepulse.operators import capacity as capacity_ops
-from carepulse.plans import publish, report, review
+from carepulse.plans import publish, report, report_history, review
 from carepulse.plans.model import VisitModel
 from carepulse.session import job_output_dir
 from carepulse.sources import read_table
@@ -593,6 +593,16 @@ def monthly_report_batch(spark: SparkSession, folder: str, period: str | None =
     return spark.createDataFrame(rows, "frame string, period string, row_count bigint")
 
 
+def report_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the saved reports of all months and the latest one; one row per month."""
+    root = job_output_dir(spark, "report_history_refresh", folder)
+    model = report.materialized_model(_model(spark, folder), f"{root}/_model")
+    months = report_history.refresh_report_history(model, root)
+    if months is None:
+        return spark.createDataFrame([], report_history.MONTHS)
+    return months
+
+
 # --- publishing ---------------------------------------------------------------------------
 
 

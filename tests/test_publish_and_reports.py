@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carepulse import jobs
 from carepulse.operators.approx import approx_median_wait_by_service, approx_monthly_unique_visitors
-from carepulse.plans import publish, report
+from carepulse.plans import publish, report, report_history
 from carepulse.plans.catalog import analysis_names
 from carepulse.plans.model import VisitModel
 from carepulse.sources.store import current_slot
@@ -87,6 +87,20 @@ def test_report_batch_replaces_only_its_period(spark, small, scratch_dir):
     assert late["period_service_summary"] == jobs.period_service_summary(spark, small, "2025-12").count()
 
 
+def test_report_history_has_every_month_and_the_latest(spark, small, scratch_dir):
+    model = report.materialized_model(VisitModel.from_folder(spark, small), f"{scratch_dir}/model")
+    out = f"{scratch_dir}/reports"
+    first = sorted(report_history.refresh_report_history(model, out).collect())
+    assert [r["period"] for r in first] == sorted(r[0] for r in model.cleaned.select("year_month").distinct().collect())
+    newest = first[-1]
+    assert [r["is_latest"] for r in first] == [False] * (len(first) - 1) + [True]
+    assert tuple(newest)[:5] == tuple(report.period_snapshot(model.cleaned, model.capacity, newest["period"]).first())
+    columns = ["period", "section", "position", "label", "value"]
+    latest = report_history.read_latest(spark, out, "management_report").select(*columns)
+    assert sorted(latest.collect(), key=str) == sorted(report.management_report(model, newest["period"]).collect(), key=str)
+    assert sorted(report_history.refresh_report_history(model, out).collect()) == first
+
+
 def test_sketches_stay_within_bounds(spark, medium):
     cleaned = jobs.clean_visits(spark, medium)
     exact = cleaned.groupBy("year_month", "service_category").agg(
