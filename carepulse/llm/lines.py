@@ -1,10 +1,8 @@
 """Removal of passages of several lines that repeat across documents.
 
-A document is cut into chunks of lines where a hash that rolls over the last
-lines' hashes falls on a fixed value. Boundaries depend on nothing but the
-lines around them, so a passage is cut alike wherever it stands, also when
-lines were added before it. Chunks that agree byte by byte with an earlier one
-are removed.
+Every passage of two or more lines consists of pairs of neighbouring lines, so
+a passage repeats exactly where all its pairs do. Each pair is looked up in the
+whole corpus, which finds passages of any length wherever they begin and end.
 """
 
 from __future__ import annotations
@@ -15,63 +13,59 @@ from pyspark.sql import functions as F
 from carepulse.llm.storage import stored
 from carepulse.llm.words import let
 
-# Lines the rolling hash covers, and lines per chunk on average.
-ROLLING_LINES = 2
-CHUNK_LINES = 3
 
+def line_pairs(text: Column) -> Column:
+    """Array of (key, first, last) for each line with content and the next such line; null for null.
 
-def line_chunks(text: Column, rolling: int = ROLLING_LINES, average: int = CHUNK_LINES) -> Column:
-    """Array of (text, lines) whose texts, joined by line breaks, give ``text`` again; null for null."""
-
-    def starts(hashes: Column) -> Column:
-        """Chunks begin at the first line and after each line whose rolling hash is 0 modulo ``average``."""
-
-        def begins(i: Column) -> Column:
-            around = F.slice(hashes, F.greatest(F.lit(1), i - rolling), F.least(F.lit(rolling), i - 1))
-            return (i == 1) | (F.pmod(F.xxhash64(around), F.lit(average)) == 0)
-
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), begins)
-
-    def cut(lines: Column, begin: Column) -> Column:
-        def chunk(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(begin, number + 1), F.size(lines) + 1)
-            return F.struct(F.array_join(F.slice(lines, start, end - start), "\n").alias("text"), (end - start).alias("lines"))
+    ``first`` and ``last`` are line numbers from 1. The key is the SHA-256
+    digest of both lines and the blank ones between them, so equal keys mean
+    equal text. The last line with content has no next one and a null key.
+    """
 
-        return F.transform(begin, chunk)
+    def pair(lines: Column, first: Column, last: Column) -> Column:
+        passage = F.array_join(F.slice(lines, first, last - first + 1), "\n")
+        return F.struct(F.unhex(F.sha2(passage, 256)).alias("key"), first.alias("first"), last.alias("last"))
 
-    def chunks(lines: Column) -> Column:
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), starts), lambda begin: cut(lines, begin))
+    def pairs(lines: Column) -> Column:
+        full = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.get(lines, i - 1).rlike(r"\S"))
+        return let(full, lambda n: F.zip_with(n, F.slice(n, F.lit(2), F.size(n)), lambda a, b: pair(lines, a, b)))
 
-    return F.when(text.isNotNull(), let(F.split(text, "\n", -1), chunks))
+    return F.when(text.isNotNull(), let(F.split(text, "\n", -1), pairs))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without chunks of two or more lines that an earlier document or place has too.
+    """``docs`` without passages of two or more lines that an earlier document or place has too.
 
-    The copy with the smallest doc_id stays, null ids last; copies within one
-    document count as well. Adds n_lines, n_removed_lines and n_removed_chunks,
-    replacing input columns of these names. A null text stays null, with 0 lines.
+    Blank lines inside a passage go with it but do not count as its lines. The
+    copy with the smallest doc_id stays, null ids last; copies within one
+    document count as well unless they overlap the first. Adds n_lines,
+    n_removed_lines and n_removed_chunks (runs of removed lines), replacing
+    input columns of these names. A null text stays null, with 0 lines.
     """
-    added = ["n_lines", "n_removed_lines", "n_removed_chunks"]
-    docs = docs.drop(*added)
-    chunked = docs.withColumns({"_row": F.monotonically_increasing_id(), "_chunks": line_chunks(F.col("text"))})
-    cut = stored(chunked.drop("text"))
-    places = cut.select("_row", "doc_id", F.posexplode("_chunks").alias("number", "chunk")).filter("chunk.lines > 1")
-    places = places.select("_row", "number", F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row", "number").alias("place"), "chunk.text")
-    places = places.withColumn("hash", F.xxhash64("text"))
-    repeated = places.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    again = stored(places.join(repeated, "hash"))
-    # Grouping and joining by the text itself compares bytes, so equal hashes alone remove nothing.
-    first = again.groupBy("hash", "text").agg(F.min("place").alias("first"))
-    removed = again.join(first, ["hash", "text"]).filter(F.col("place") != F.col("first"))
-    removed = removed.groupBy("_row").agg(F.collect_set("number").alias("_removed"))
-    is_removed = lambda number: F.coalesce(F.array_contains("_removed", number), F.lit(False))
-    total = lambda chunks: F.coalesce(F.aggregate(chunks, F.lit(0), lambda n, c: n + c["lines"]), F.lit(0)).cast("long")
-    kept = F.filter("_chunks", lambda c, number: ~is_removed(number))
-    text = F.when(F.col("_chunks").isNotNull(), F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
-    return cut.join(removed, "_row", "left").select(
+    docs = docs.drop("n_lines", "n_removed_lines", "n_removed_chunks")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    pairs = numbered.select("_row", "doc_id", F.explode(line_pairs(F.col("text"))).alias("pair")).filter("pair.key is not null")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row", "pair.first", "pair.last")
+    places = pairs.select("pair.key", place.alias("place"))
+    origins = places.groupBy("key").agg(F.min("place").alias("origin"), F.count("*").alias("n")).filter("n > 1")
+    # As a written table it meets the places in a join whose frequent keys Spark can split.
+    origins = stored(origins.select("key", "origin"))
+    overlaps = (F.col("place._row") == F.col("origin._row")) & (F.col("place.first") <= F.col("origin.last"))
+    copies = places.join(origins, "key").filter(~overlaps).select("place._row", "place.first", "place.last")
+    removed = copies.groupBy("_row").agg(F.collect_list(F.sequence("first", "last")).alias("_removed"))
+    removed = removed.select("_row", F.array_distinct(F.flatten("_removed")).alias("_removed"))
+
+    def without(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_removed"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i - 1)), "\n")
+
+    lines = F.split("text", "\n", -1)
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(let(lines, without))
+    runs = F.array_except("_removed", F.transform("_removed", lambda i: i + 1))
+    count = lambda found: F.coalesce(F.size(found), F.lit(0)).cast("long")
+    return numbered.join(removed, "_row", "left").select(
         *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        total("_chunks").alias("n_lines"),
-        (total("_chunks") - total(kept)).alias("n_removed_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed_chunks"),
+        F.when(F.col("text").isNull(), F.lit(0)).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        count(F.col("_removed")).alias("n_removed_lines"),
+        count(runs).alias("n_removed_chunks"),
     )

@@ -108,6 +108,23 @@ def test_repeated_lines(spark):
     assert found[2].text.startswith("other\nhead") and found[2].text.endswith("foot")
 
 
+def test_short_and_long_passages_go_whole(spark):
+    # Every passage stands between lines that no other document has.
+    rows, wanted = [], []
+    for n in range(2, 12):
+        passage = [f"passage {n} line {i}" for i in range(n)]
+        passage.insert(1, "")
+        for copy in range(3):
+            own = [f"own {n} {copy} {i}" for i in range(4)]
+            rows.append((10 * n + copy, "\n".join(own[:2] + passage + own[2:])))
+            wanted.append((10 * n + copy, "\n".join(own) if copy else rows[-1][1], (n + 1) * (copy > 0), int(copy > 0)))
+    # One common line, also before a blank one, is no passage; a run keeps its first two lines.
+    single = [(200, "a1\ncommon\n\na2"), (201, "b1\ncommon\n\nb2"), (202, "x\nx\nx"), (203, "y\ny\ny\ny")]
+    wanted += [(*r, 0, 0) for r in single[:3]] + [(203, "y\ny", 2, 1)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows + single, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text, r.n_removed_lines, r.n_removed_chunks) for r in found.collect()) == wanted
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((60, 16))
