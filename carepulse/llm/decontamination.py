@@ -25,39 +25,39 @@ def words(text: Column) -> Column:
 
 
 def rare_anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """(item_id, start, length, anchors) of each passage, ``anchors`` being the places of its rarest words.
+    """(item, start, length, anchors) of each passage, ``anchors`` being the places of its rarest words.
 
     Passages with a word that no document has are left out.
     """
-    terms = items.select("item_id", F.size("words").alias("n"), F.posexplode("words").alias("place", "term"))
+    terms = items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("place", "term"))
     # As a written table the test vocabulary has a known size, by which Spark
     # decides whether to send it to all executors or to shuffle.
     vocabulary = stored(terms.select("term").distinct())
     counts = docs.select(F.explode(words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").count()
     length = F.least(F.lit(window), F.col("n"))
     starts = F.sequence(F.greatest(F.lit(0), F.col("place") - length + 1), F.least(F.col("place"), F.col("n") - length))
-    passages = terms.join(counts, "term").select("item_id", length.alias("length"), F.explode(starts).alias("start"), "place", "count")
+    passages = terms.join(counts, "term").select("item", length.alias("length"), F.explode(starts).alias("start"), "place", "count")
     return (
-        passages.groupBy("item_id", "start", "length")
+        passages.groupBy("item", "start", "length")
         .agg(F.array_sort(F.collect_list(F.struct("count", "place"))).alias("places"))
         .filter(F.size("places") == F.col("length"))
-        .select("item_id", "start", "length", F.slice("places.place", 1, RAREST).alias("anchors"))
+        .select("item", "start", "length", F.slice("places.place", 1, RAREST).alias("anchors"))
     )
 
 
 def alignments(docs: DataFrame, items: DataFrame, passages: DataFrame) -> DataFrame:
-    """(text_key, item_id, shift, found): places of an item's anchors that a text has when the item starts at ``shift``."""
-    places = passages.select("item_id", F.explode("anchors").alias("place")).distinct()
+    """(text_key, item, shift, found): places of an item's anchors that a text has when the item starts at ``shift``."""
+    places = passages.select("item", F.explode("anchors").alias("place")).distinct()
     anchors = stored(
-        items.select("item_id", F.posexplode("words").alias("place", "term")).join(places, ["item_id", "place"])
+        items.select("item", F.posexplode("words").alias("place", "term")).join(places, ["item", "place"])
     )
     tokens = docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(words(F.col("text"))).alias("position", "term"))
     index = stored(tokens.join(anchors.select("term").distinct(), "term"))
     shift = (F.col("position") - F.col("place")).alias("shift")
     return (
         index.join(anchors, "term")
-        .select("text_key", "item_id", shift, "place")
-        .groupBy("text_key", "item_id", "shift")
+        .select("text_key", "item", shift, "place")
+        .groupBy("text_key", "item", "shift")
         .agg(F.collect_set("place").alias("found"))
     )
 
@@ -70,18 +70,20 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     Proximity matches (``exact`` false) keep the distance of the passage's two
     rarest words and have its other words in any order at most ``slack`` words
     outside. ``items`` has item_id and text; items without words match nothing.
+    Different texts may share an item_id or have none: each is looked up by itself.
     An input column ``matches`` is replaced; null texts have no matches.
     """
-    items = stored(items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0))
+    items = items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0).distinct()
+    items = stored(items.withColumn("item", F.monotonically_increasing_id()))
     passages = stored(rare_anchors(docs, items, window))
-    by_item = passages.groupBy("item_id").agg(F.collect_list(F.struct("start", "length", "anchors")).alias("passages"))
-    by_item = stored(by_item.join(items, "item_id"))
+    by_item = passages.groupBy("item").agg(F.collect_list(F.struct("start", "length", "anchors")).alias("passages"))
+    by_item = stored(by_item.join(items, "item"))
     likely = F.filter(
         "passages", lambda p: (F.size(F.array_except(p["anchors"], F.col("found"))) == 0) & (p["start"] + F.col("shift") >= 0)
     )
     candidates = (
         alignments(docs, items, passages)
-        .join(by_item, "item_id")
+        .join(by_item, "item")
         .select("text_key", "item_id", "shift", "words", F.transform(likely, lambda p: F.struct(p["start"], p["length"])).alias("likely"))
         .filter(F.size("likely") > 0)
         .groupBy("text_key")

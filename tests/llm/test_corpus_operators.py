@@ -98,6 +98,16 @@ def test_passages_of_items(spark):
     assert decontamination.contamination(docs, items.filter("false")).filter("contaminated").count() == 0
 
 
+def test_items_that_share_an_id_or_have_none(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(12)) for name in ("red", "blue", "green", "grey")]
+    items = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(texts)] + [(4, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.n_hit, r.n_items) for r in found) == [(0, 12, 1), (1, 12, 1), (2, 12, 1), (3, 12, 1), (4, 0, 0)]
+    assert [r.doc_id for r in decontamination.remove_contaminated(docs, items).collect()] == [4]
+
+
 def test_repeated_lines(spark):
     passage = "\n".join(f"line {i}" for i in range(30))
     rows = [(1, f"top\n{passage}"), (2, f"other\nhead\n{passage}\nfoot"), (3, None), (4, ""), (5, "alone\n\nhere")]
