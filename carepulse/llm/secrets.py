@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,10 +25,28 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-# Character classes with the bits per symbol from which a window looks random.
-CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9))
+HEX_DIGITS = re.compile(r"[0-9a-fA-F]{20,}")
+# Character classes with the bits per symbol that 99 of 100 random windows of the class reach.
+CLASSES = (
+    (HEX_DIGITS, 3.0),
+    (re.compile(r"[A-Z2-7]{20,}"), 3.34),
+    (re.compile(r"[A-Z0-9]{20,}"), 3.4),
+    (re.compile(r"[a-z0-9]{20,}"), 3.4),
+    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.64),
+)
 # Strings that look random but are public: alphabets, placeholders, nil and documented sample keys.
 ALLOWED = (r"(?i)abcdefghij", r"0123456789", r"(?i)example", r"(?i)placeholder", r"(?i)changeme", r"^[A-Za-z_=-]+$", r"^[0-9_=-]+$")
+# Score (see word_scores) that 99 of 100 random windows stay below; identifiers and words lie above.
+MOST_LIKE_WORDS = 3
+# Pairs of letters that are frequent in words of European languages.
+PAIRS = frozenset(
+    """th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be
+    ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts
+    mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do
+    uc bu ei ov by rm ep tt oc fa ef cu rn sc gi da yo cr cl du ga qu ue ff ba ey ls va um pp ua up lu go ht ru ug ds lt pi rc rr eg au ck ew mu
+    br bi pt ak pu ui rg ib tl ny ki rk ys ob mm fu ph og ms ye ud mb ip ub oi rl gu dr hr cc tw ft wn nu af hu nn eo vo rv nf xp gn sm fl iz ok""".split()
+)
+
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string>>"
 _ARROW_SPANS = pa.list_(
@@ -35,8 +54,18 @@ _ARROW_SPANS = pa.list_(
 )
 
 
-def random_windows(string: str, threshold: float, window: int = WINDOW) -> list[tuple[int, int]]:
-    """Merged spans of ``string`` covered by windows whose entropy reaches ``threshold``."""
+def word_scores(string: str) -> list[float]:
+    """Running sum over the pairs of letters that end at each place: 0.5 for one frequent in words, else -0.5."""
+    lower = string.lower()
+    pairs = (a + b for a, b in zip(lower, lower[1:]))
+    return [0.0, *accumulate((p in PAIRS) - 0.5 if p.isalpha() else 0.0 for p in pairs)]
+
+
+def random_windows(string: str, threshold: float, window: int = WINDOW, words: bool = True) -> list[tuple[int, int]]:
+    """Merged spans of ``string`` covered by windows whose entropy reaches ``threshold``.
+
+    Without ``words``, windows whose letters follow each other as in words are left out.
+    """
     if len(string) < window:
         return []
     # Entropy is log2(window) - sum(n * log2 n) / window over the symbol counts n.
@@ -44,6 +73,7 @@ def random_windows(string: str, threshold: float, window: int = WINDOW) -> list[
     most = (math.log2(window) - threshold) * window + 1e-9
     counts: dict[str, int] = {}
     total, spans = 0.0, []
+    scores = None if words else word_scores(string)
     for end, symbol in enumerate(string, 1):
         n = counts.get(symbol, 0)
         counts[symbol] = n + 1
@@ -53,8 +83,8 @@ def random_windows(string: str, threshold: float, window: int = WINDOW) -> list[
             n = counts[old]
             counts[old] = n - 1
             total += weight[n - 1] - weight[n]
-        if end >= window and total <= most:
-            start = end - window
+        start = end - window
+        if start >= 0 and total <= most and (scores is None or scores[end - 1] - scores[start] <= MOST_LIKE_WORDS):
             if spans and start <= spans[-1][1]:
                 spans[-1] = (spans[-1][0], end)
             else:
@@ -62,6 +92,22 @@ def random_windows(string: str, threshold: float, window: int = WINDOW) -> list[
     return spans
 
 
+def random_spans(string: str) -> list[tuple[int, int]]:
+    """Spans of ``string`` that look random in any character class, overlapping ones united."""
+    spans: list[tuple[int, int]] = []
+    for symbols, threshold in CLASSES:
+        for run in symbols.finditer(string):
+            windows = random_windows(run[0], threshold, words=symbols is HEX_DIGITS)
+            spans += [(start + run.start(), end + run.start()) for start, end in windows]
+    united: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if united and start <= united[-1][1]:
+            united[-1] = (united[-1][0], max(end, united[-1][1]))
+        else:
+            united.append((start, end))
+    return united
+
+
 def scan(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end), by start, then kind."""
     if not text:
@@ -73,13 +119,10 @@ def scan(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     for candidate in CANDIDATE.finditer(text):
         if allowed.search(candidate[0]):
             continue
-        for symbols, threshold in CLASSES:
-            for run in symbols.finditer(candidate[0]):
-                for start, end in random_windows(run[0], threshold):
-                    start, end = (x + candidate.start() + run.start() for x in (start, end))
-                    if not any(a < end and start < b for a, b in covered):
-                        covered.append((start, end))
-                        found.append(("entropy", start, end))
+        for start, end in random_spans(candidate[0]):
+            start, end = start + candidate.start(), end + candidate.start()
+            if not any(a < end and start < b for a, b in covered):
+                found.append(("entropy", start, end))
     order = {kind: i for i, kind in enumerate((*KINDS, "entropy"))}
     return sorted(found, key=lambda x: (x[1], order[x[0]]))
 

@@ -1,7 +1,9 @@
 """Operators on single texts: secrets, language, toxicity, probabilities. All rows are made up."""
 
 import math
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -30,6 +32,19 @@ def test_secret_places(spark):
     assert {(r.n_assign, r.n_hex, r.spans) for r in empty} == {(0, 0, "")}
 
 
+def test_random_keys_of_small_alphabets(spark):
+    # Invented keys.
+    draw = random.Random(5)
+    upper, lower, digits = string.ascii_uppercase, string.ascii_lowercase, string.digits
+    for symbols in (upper + digits, lower + digits, upper + "234567", upper + lower + digits):
+        for length in (20, 32):
+            keys = ["".join(draw.choices(symbols, k=length)) for _ in range(200)]
+            docs = spark.createDataFrame([(f"see {k} there",) for k in keys], "text string")
+            assert secrets.find_secrets(docs).filter("size(secrets) > 0").count() >= 190
+    names = "spark_sql_files_maxPartitionBytes2 getElementsByClassName4 internationalization2024"
+    assert secrets.find_secrets(spark.createDataFrame([(names,)], "text string")).first().secrets == []
+
+
 def test_entropy_windows_match_a_plain_computation():
     string = "aaaaaaaaaaaaaaaaaaaaaaaaab3Xk9QpLz0VbT7wRmY2cJhNaaaaaaaaaaaaaaaaaaaaaaaaaaaa"
 
