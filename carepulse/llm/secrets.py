@@ -29,13 +29,18 @@ HEX_DIGITS = re.compile(r"[0-9a-fA-F]{20,}")
 # Character classes with the bits per symbol that 99 of 100 random windows of the class reach.
 CLASSES = (
     (HEX_DIGITS, 3.0),
+    (re.compile(r"[A-Z]{20,}"), 3.2),
+    (re.compile(r"[a-z]{20,}"), 3.2),
     (re.compile(r"[A-Z2-7]{20,}"), 3.34),
     (re.compile(r"[A-Z0-9]{20,}"), 3.4),
     (re.compile(r"[a-z0-9]{20,}"), 3.4),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.64),
 )
-# Strings that look random but are public: alphabets, placeholders, nil and documented sample keys.
-ALLOWED = (r"(?i)abcdefghij", r"0123456789", r"(?i)example", r"(?i)placeholder", r"(?i)changeme", r"^[A-Za-z_=-]+$", r"^[0-9_=-]+$")
+# Parts of strings that look random but are public: a documented sample key, alphabets, placeholders and numbers.
+ALLOWED = (
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"(?i)abcdefghij", r"0123456789", r"(?i)example", r"(?i)placeholder", r"(?i)changeme", r"^[0-9_=-]+$",
+)
 # Score (see word_scores) that 99 of 100 random windows stay below; identifiers and words lie above.
 MOST_LIKE_WORDS = 3
 # Pairs of letters that are frequent in words of European languages.
@@ -117,12 +122,12 @@ def scan(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     covered = [(start, end) for _, start, end in found]
     for candidate in CANDIDATE.finditer(text):
-        if allowed.search(candidate[0]):
-            continue
-        for start, end in random_spans(candidate[0]):
-            start, end = start + candidate.start(), end + candidate.start()
-            if not any(a < end and start < b for a, b in covered):
-                found.append(("entropy", start, end))
+        first, last = candidate.span()
+        public = [(first + m.start(), first + m.end()) for m in allowed.finditer(candidate[0])]
+        known = [(a, b) for a, b in covered if a < last and first < b]
+        for begin, stop in [*sorted(public + known), (last, last)]:
+            found += [("entropy", first + a, first + b) for a, b in random_spans(text[first:begin])]
+            first = max(first, stop)
     order = {kind: i for i, kind in enumerate((*KINDS, "entropy"))}
     return sorted(found, key=lambda x: (x[1], order[x[0]]))
 
@@ -131,8 +136,8 @@ def secret_spans(text: Column, allow: tuple[str, ...] = ALLOWED) -> Column:
     """Secrets of ``text`` as an array of (kind, start, end, value).
 
     Offsets count code points, the end is exclusive. ``allow`` holds patterns
-    of strings that the entropy scan must not report; the three known shapes
-    are always reported. A null or empty text has an empty array.
+    of strings that the entropy scan must not report, while it still scans what
+    stands around them; the three known shapes are always reported. A null or empty text has an empty array.
     """
     pattern = "|".join(f"(?:{p.removeprefix('(?i)')})" if not p.startswith("(?i)") else f"(?i:{p[4:]})" for p in allow)
 

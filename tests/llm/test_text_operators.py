@@ -45,6 +45,16 @@ def test_random_keys_of_small_alphabets(spark):
     assert secrets.find_secrets(spark.createDataFrame([(names,)], "text string")).first().secrets == []
 
 
+def test_random_keys_beside_public_strings(spark):
+    # Invented keys; the last one has letters only.
+    keys = ["k3Jx9QpLz0VbT7wRmY2c", "zq7Xv2Kp9Wm4Jt8Rb5Ng", "QxZvKjWpGfTbYhMqRkXdLzJw"]
+    texts = [f"hooks/example/{keys[0]}", f"placeholder_{keys[1]}", f"a {keys[2]} b", "org/apache/hadoop/mapreduce/lib/input", "Donaudampfschifffahrtsgesellschaft"]
+    found = secrets.find_secrets(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).collect()
+    values = {r.text: [s.value for s in r.secrets] for r in found}
+    assert all(len(values[t]) == 1 and k in values[t][0] for t, k in zip(texts, keys))
+    assert values[texts[3]] == values[texts[4]] == []
+
+
 def test_entropy_windows_match_a_plain_computation():
     string = "aaaaaaaaaaaaaaaaaaaaaaaaab3Xk9QpLz0VbT7wRmY2cJhNaaaaaaaaaaaaaaaaaaaaaaaaaaaa"
 
