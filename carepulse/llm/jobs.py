@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.llm import classngrams, decontamination, embeddings, jaccard, language, lines, mixing, secrets, sharding, toxicity
+from carepulse.llm import classngrams, decontamination, embeddings, jaccard, language, lines, mixing, secrets, sharding, toxicity, whitening
 from carepulse.llm.storage import read_table
 
 
@@ -61,3 +61,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are 75 percent alike."""
     return jaccard.similar_documents(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in the 32 leading coordinates that have no correlation and unit variance."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"))

@@ -34,19 +34,23 @@ def _remove(path, file_system) -> None:
         print(f"could not remove intermediate table {path}: {error}")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and return a frame that reads it.
+def new_location(spark: SparkSession) -> str:
+    """A path in the shared folder for one new table or set of files.
 
-    The table is removed when the interpreter ends, since lazy results may
-    read it until then.
+    What is written there is removed when the interpreter ends, since lazy
+    results may read it until then.
     """
-    spark = df.sparkSession
     location = f"{shared_folder(spark)}/llm-{uuid.uuid4().hex}"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    file_system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    atexit.register(_remove, path, file_system)
+    atexit.register(_remove, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()))
+    return location
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and return a frame that reads it."""
+    location = new_location(df.sparkSession)
     df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
