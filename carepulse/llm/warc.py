@@ -58,7 +58,8 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     latest = same.groupBy("payload_digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
     # Both sides are written tables, so Spark can split a payload that very many pages share.
     found = same.join(stored(latest.filter("copies > 1")), ["payload_digest", "size"]).filter("page_id < refers_to")
-    return found.select("page_id", "payload_digest", "refers_to").distinct()
+    # Written too, so that Spark sees its size and seldom has to move the payloads to join it.
+    return stored(found.select("page_id", "payload_digest", "refers_to").distinct())
 
 
 def _headers(**fields: Column) -> Column:
