@@ -14,7 +14,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import analyses, approx, cleaning, demand, extract, kpis, members, page_cube, quality, views
+from carepulse.operators import (
+    analyses, approx, cleaning, demand, episodes, extract, kpis, labels, members, page_cube, quality, reentries, views,
+)
 from carepulse.operators import capacity as capacity_ops
 from carepulse.plans import publish, report, report_history, review
 from carepulse.plans.model import VisitModel
@@ -265,6 +267,19 @@ def duplicate_visit_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_visit_report(_model(spark, folder).raw_visits)
 
 
+def service_label_suggestions(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
+    """Unknown service labels with the catalogue category each probably means."""
+    m = _model(spark, folder)
+    return labels.service_label_suggestions(m.raw_visits, m.services, max_distance)
+
+
+def reentered_visit_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits probably typed in twice, written to a review table that keeps people's decisions."""
+    found = reentries.reentered_visits(_model(spark, folder).audited.where(F.col("reason").isNull()))
+    root = job_output_dir(spark, "reentered_visit_review", folder)
+    return review.refresh_reviews(found, root, ["visit_id", "reentered_as"])
+
+
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, removed, cleaned and published row counts in balance (publishes the visits)."""
     m = _model(spark, folder)
@@ -533,6 +548,11 @@ def member_service_mix(spark: SparkSession, folder: str) -> DataFrame:
     return members.member_service_mix(_model(spark, folder).cleaned)
 
 
+def care_episodes(spark: SparkSession, folder: str, gap_days: int = episodes.GAP_DAYS) -> DataFrame:
+    """Each person's visits grouped into episodes of care."""
+    return episodes.care_episodes(_shared(spark, folder).cleaned, gap_days)
+
+
 def population_members(spark: SparkSession, folder: str) -> DataFrame:
     """Individuals of each population group in id order, to choose a person from."""
     return members.population_members(read_table(spark, folder, "members"))

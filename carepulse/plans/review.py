@@ -1,4 +1,4 @@
-"""Review table of alerts that people confirm or dismiss."""
+"""Review tables of alerts and suspected errors that people confirm or dismiss."""
 
 from __future__ import annotations
 
@@ -24,8 +24,8 @@ def _replace(table: DataFrame, root: str) -> DataFrame:
     return written
 
 
-def refresh_reviews(alerts: DataFrame, root: str) -> DataFrame:
-    """Store today's ``alerts``, new ones as open, and return them.
+def refresh_reviews(alerts: DataFrame, root: str, keys: list[str] = ALERT) -> DataFrame:
+    """Store today's ``alerts``, identified by ``keys``, new ones as open, and return them.
 
     Decisions people made stay, also those on alerts that are no longer found.
     """
@@ -35,18 +35,18 @@ def refresh_reviews(alerts: DataFrame, root: str) -> DataFrame:
         table = found.withColumn("decision", F.lit(OPEN))
     else:
         decided = earlier.where(F.col("decision") != OPEN)
-        known = found.join(decided.select(*ALERT, "decision"), ALERT, "left").withColumn(
+        known = found.join(decided.select(*keys, "decision"), keys, "left").withColumn(
             "decision", F.coalesce("decision", F.lit(OPEN))
         )
-        gone = decided.join(found.select(*ALERT), ALERT, "left_anti").withColumn("active", F.lit(False))
+        gone = decided.join(found.select(*keys), keys, "left_anti").withColumn("active", F.lit(False))
         table = known.unionByName(gone)
     return _replace(table, root).where("active").select(*alerts.columns)
 
 
-def decide(decisions: DataFrame, root: str) -> None:
-    """Record ``decisions`` (visit_date, service_category, decision) on stored alerts."""
+def decide(decisions: DataFrame, root: str, keys: list[str] = ALERT) -> None:
+    """Record ``decisions`` (``keys`` and a decision) on stored alerts."""
     table = reviews(decisions.sparkSession, root)
     if table is None:
         raise ValueError(f"no alerts are stored under {root}")
-    made = decisions.select(*ALERT, F.col("decision").alias("made"))
-    _replace(table.join(made, ALERT, "left").withColumn("decision", F.coalesce("made", "decision")).drop("made"), root)
+    made = decisions.select(*keys, F.col("decision").alias("made"))
+    _replace(table.join(made, keys, "left").withColumn("decision", F.coalesce("made", "decision")).drop("made"), root)
