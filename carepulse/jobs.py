@@ -670,6 +670,15 @@ def incremental_visit_merge(spark: SparkSession, folder: str) -> DataFrame:
     return merge(spark, m.raw_visits, m.members, m.services, f"{root}/visit_state")
 
 
+def visit_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each monthly delivery added, changed or removed among the cleaned visits."""
+    from carepulse.streaming.incremental import visit_change_feed as feed
+
+    m = _model(spark, folder)
+    root = job_output_dir(spark, "visit_change_feed", folder)
+    return feed(spark, m.raw_visits, m.members, m.services, f"{root}/visit_state")
+
+
 def quality_fault_injection(spark: SparkSession, folder: str) -> DataFrame:
     """A corrupted copy of the cleaned visits with the default defect counts."""
     from carepulse.operators.fault_injection import as_export_rows, inject_faults

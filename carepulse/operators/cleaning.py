@@ -189,6 +189,23 @@ def audit_visits(
     )
 
 
+def audit_references(audited: DataFrame, members: DataFrame, services: DataFrame) -> DataFrame:
+    """An audited frame judged anew by the ``members`` and ``services`` of today.
+
+    For frames of first copies only: a person or service may have become known,
+    or unknown, since the rows were audited; the values in them stay as they are.
+    """
+    known_students = members.where(F.col("student_id").isNotNull()).select("student_id", F.lit(True).alias("_member"))
+    known = bounded_broadcast(key_marker(services, "service_category", "_service"))
+    raw_known = known.select(F.col("service_category").alias("raw_category"), F.col("_service").alias("_raw_service"))
+    rows = audited.join(known_students, "student_id", "left").join(known, "service_category", "left").join(raw_known, "raw_category", "left")
+    flags = {"known_student": "_member", "known_service": "_service", "raw_known_service": "_raw_service"}
+    rows = rows.withColumns({name: F.coalesce(found, F.lit(False)) for name, found in flags.items()})
+    values = {"date": "visit_date", "wait": "raw_wait", "duration": "raw_duration", "satisfaction": "raw_satisfaction"}
+    columns = {name: F.col(values.get(name, name)) for name in ("student_id", "known_student", "known_service", *values)}
+    return rows.withColumn("reason", _removal_reason({**columns, "is_first_copy": F.lit(True)})).select(*audited.columns)
+
+
 def cleaned_from_audit(audited: DataFrame) -> DataFrame:
     """Kept rows of an audited frame, in the cleaned table's column order."""
     return audited.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)

@@ -7,7 +7,8 @@ readers treat as missing, so a partial table is never used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -66,19 +67,15 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling job created earlier in the same run."""
-    hpath, fs = _hadoop_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+def content_digest(*columns: str) -> Column:
+    """Aggregate that changes with any value in ``columns``, whatever the order of rows."""
+    total = F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0))
+    return F.concat_ws("_", F.count(F.lit(1)).cast("string"), total.cast("string"))
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Folders directly under ``path`` in name order (none when it does not exist)."""
-    hpath, fs = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(hpath) if s.isDirectory())
+def content_of(df: DataFrame, *columns: str) -> str:
+    """Digest of the values in ``columns`` (default: all) of a table."""
+    return df.agg(content_digest(*(columns or df.columns))).first()[0]
 
 
 def add_marker(spark: SparkSession, path: str) -> None:
