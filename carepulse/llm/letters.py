@@ -7,8 +7,6 @@ letter. A trigram is one integer below 2**21.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 SLOT_BITS = 7
@@ -17,9 +15,7 @@ TRIGRAMS = 1 << (3 * SLOT_BITS)
 _LATIN = 26
 
 
-@lru_cache(maxsize=1)
-def slot_table() -> np.ndarray:
-    """Slot of every Unicode code point."""
+def _slot_table() -> np.ndarray:
     table = np.zeros(0x110000, np.uint8)
     for point in range(0x110000):
         if chr(point).isalpha():
@@ -28,10 +24,15 @@ def slot_table() -> np.ndarray:
     return table
 
 
+# Slot of every Unicode code point. A plain variable travels with the functions
+# that use it, so executors neither need this module nor build the table again.
+SLOT_TABLE = _slot_table()
+
+
 def letter_slots(text: str) -> np.ndarray:
     """Slots of the lower-cased text, one per code point."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    return slot_table()[points]
+    return SLOT_TABLE[points]
 
 
 def letter_trigrams(text: str) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.language import trigram_counts
-from carepulse.llm.letters import SLOT_BITS, SLOTS, TRIGRAMS, slot_table
+from carepulse.llm.letters import SLOT_BITS, SLOT_TABLE, SLOTS, TRIGRAMS
 from carepulse.llm.words import held_out
 
 # Letters that a look-alike symbol can stand for.
@@ -87,7 +87,7 @@ def restore(noisy: str, log_p: np.ndarray) -> str:
     also be dropped, and a separator is dropped or ends a word. The search
     keeps the best path for each pair of last letters, so time is linear.
     """
-    slots = slot_table()
+    slots = SLOT_TABLE
     paths = {(0, 0): (0.0, None)}
     previous = ""
     for symbol in noisy:
