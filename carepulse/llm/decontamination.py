@@ -62,16 +62,10 @@ def alignments(docs: DataFrame, items: DataFrame, passages: DataFrame) -> DataFr
     )
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3) -> DataFrame:
-    """``docs`` with an array ``matches`` of (item_id, start, length, exact).
+def likely_passages(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """(text_key, candidates): passages whose rarest words a text has at the right distance, to be compared.
 
-    A passage is ``window`` consecutive words of an item, or the whole item if
-    it is shorter. Exact matches are complete: every occurrence is found.
-    Proximity matches (``exact`` false) keep the distance of the passage's two
-    rarest words and have its other words in any order at most ``slack`` words
-    outside. ``items`` has item_id and text; items without words match nothing.
-    Different texts may share an item_id or have none: each is looked up by itself.
-    An input column ``matches`` is replaced; null texts have no matches.
+    A written table with one row for each such text, however many documents hold it.
     """
     items = items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0).distinct()
     items = stored(items.withColumn("item", F.monotonically_increasing_id()))
@@ -81,15 +75,19 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     likely = F.filter(
         "passages", lambda p: (F.size(F.array_except(p["anchors"], F.col("found"))) == 0) & (p["start"] + F.col("shift") >= 0)
     )
-    candidates = (
+    return stored(
         alignments(docs, items, passages)
         .join(by_item, "item")
         .select("text_key", "item_id", "shift", "words", F.transform(likely, lambda p: F.struct(p["start"], p["length"])).alias("likely"))
         .filter(F.size("likely") > 0)
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct("item_id", "shift", "words", "likely")).alias("_candidates"))
+        .agg(F.collect_list(F.struct("item_id", "shift", "words", "likely")).alias("candidates"))
     )
 
+
+def compare_passages(docs: DataFrame, likely: DataFrame, slack: int) -> DataFrame:
+    """``docs`` with ``matches``: the ``likely`` passages compared word by word, and ``_n_words``."""
+
     def check(candidate: Column, passage: Column) -> Column:
         start, length = passage["start"] + candidate["shift"], passage["length"]
         wanted = F.slice(candidate["words"], passage["start"] + 1, length)
@@ -104,12 +102,27 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     matches = F.transform(F.filter(compared, lambda m: m["exact"] | m["near"]), lambda m: m.dropFields("near"))
     kept = [c for c in docs.columns if c != "matches"]
     return (
-        docs.select(*kept, F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("_words"))
-        .join(candidates, "text_key", "left")
+        docs.select(*kept, F.xxhash64("text").alias("_text_key"))
+        .join(likely.select(F.col("text_key").alias("_text_key"), F.col("candidates").alias("_candidates")), "_text_key", "left")
+        .withColumn("_words", words(F.col("text")))
         .select(*kept, F.size("_words").alias("_n_words"), F.coalesce(matches, F.array()).alias("matches"))
     )
 
 
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3) -> DataFrame:
+    """``docs`` with an array ``matches`` of (item_id, start, length, exact).
+
+    A passage is ``window`` consecutive words of an item, or the whole item if
+    it is shorter. Exact matches are complete: every occurrence is found.
+    Proximity matches (``exact`` false) keep the distance of the passage's two
+    rarest words and have its other words in any order at most ``slack`` words
+    outside. ``items`` has item_id and text; items without words match nothing.
+    Different texts may share an item_id or have none: each is looked up by itself.
+    An input column ``matches`` is replaced; null texts have no matches.
+    """
+    return compare_passages(docs, likely_passages(docs, items, window), slack)
+
+
 def _exact() -> Column:
     return F.filter("matches", lambda m: m["exact"])
 
@@ -132,6 +145,15 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold an exact passage of an item; all columns stay."""
-    return find_passages(docs, items).filter(F.size(_exact()) == 0).select(*docs.columns)
+def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without those that hold an exact passage of an item; all columns stay.
+
+    Only texts with likely passages are compared, and only the keys of
+    contaminated ones meet the documents again.
+    """
+    likely = likely_passages(docs, items, window)
+    texts = docs.select("text", F.xxhash64("text").alias("_text_key"))
+    suspects = texts.join(likely.select(F.col("text_key").alias("_text_key")), "_text_key", "left_semi")
+    found = compare_passages(suspects.select("text"), likely, 0).filter(F.size(_exact()) > 0)
+    contaminated = stored(found.select(F.xxhash64("text").alias("_text_key")).distinct())
+    return docs.withColumn("_text_key", F.xxhash64("text")).join(contaminated, "_text_key", "left_anti").select(*docs.columns)

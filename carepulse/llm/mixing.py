@@ -129,7 +129,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (5, 2,
     quotas = stored(lengths.join(plan, "origin").groupBy("origin").applyInPandas(fit, "origin string, size long, n long, quota long"))
     cuts = _cuts(narrow, quotas.filter((F.col("quota") > 0) & (F.col("quota") < F.col("n"))).select("origin", "size", "quota"))
     ends = cuts.select("origin", "size", F.struct("k0", "k1", "k2", "k3").alias("end"))
-    chosen = quotas.join(ends, ["origin", "size"], "left").select("origin", "size", (F.col("quota") == F.col("n")).alias("all"), "end")
+    # A written table, so that Spark sees its size and can split a length that very many documents have.
+    chosen = stored(quotas.join(ends, ["origin", "size"], "left").select("origin", "size", (F.col("quota") == F.col("n")).alias("all"), "end"))
     first = F.coalesce(F.struct("k0", "k1", "k2", "k3") < F.col("end"), F.col("all"))
     mixed = rows.join(chosen, ["origin", "size"]).join(plan, "origin")
     return mixed.select(*kept, "size", "source_size", "target", (F.col("passes") + first.cast("int")).alias("repeats"))

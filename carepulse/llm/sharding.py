@@ -1,7 +1,7 @@
 """Shards of near equal bytes by histogram sort.
 
-Documents are ordered by a key made of the text's hash, then a hash of the
-row, so equal texts stand together and yet no key holds many rows. Shard
+Documents are ordered by a key made of the text's hash, then a hash of their
+id, so equal texts stand together and yet no key holds many documents. Shard
 boundaries are found before any document moves: each round counts the exact
 bytes below evenly spaced probes inside the brackets that still hold a
 boundary, until every boundary is as near to its place as asked. The documents
@@ -32,9 +32,9 @@ def text_size(text: Column, overhead: int = 8) -> Column:
 
 
 def sort_key(text: Column, doc_id: Column) -> Column:
-    """Key from 0 to 2**63 - 1: 39 bits from the text, 24 from the row."""
+    """Key from 0 to 2**63 - 1: 39 bits from the text, 24 from the document's id."""
     of_text = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - KEY_BITS + ROW_BITS), ROW_BITS)
-    return of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(doc_id, F.monotonically_increasing_id()), 64 - ROW_BITS))
+    return of_text.bitwiseOR(F.shiftrightunsigned(F.xxhash64(doc_id), 64 - ROW_BITS))
 
 
 def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.001) -> list[int]:
@@ -78,30 +78,30 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.001) -> l
 def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.001) -> DataFrame:
     """``docs`` with columns ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0, without gaps).
 
-    The result is a table in shared storage, written shard by shard. Input
-    columns of these names are replaced. Equal texts share a shard unless that
-    would break the balance. Without rows the result is empty.
+    Input columns of these names are replaced. A null text takes only the bytes
+    that store its length. Equal texts share a shard unless that would break
+    the balance; rows that are equal in doc_id too always do. Without rows the
+    result is empty. The documents move once, when the result is read.
     """
-    docs = docs.drop("shard", "slot", "_key", "_slice", "_rank")
-    keyed = docs.withColumn("_key", sort_key(F.col("text"), F.col("doc_id")))
-    sizes = stored(keyed.select(F.col("_key").alias("key"), text_size(F.col("text")).alias("size")))
+    docs = docs.drop("shard", "slot", "_key", "_slice", "_rank", "_start")
+    key = sort_key(F.col("text"), F.col("doc_id"))
+    sizes = stored(docs.select(key.alias("key"), text_size(F.col("text")).alias("size")))
     splitters = find_splitters(sizes, shards, tolerance)
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     slices = total // (shards * SLICE_BYTES) + 1
-    shard = F.size(F.filter(F.array(*map(F.lit, splitters)), lambda s: s <= F.col("_key"))) if splitters else F.lit(0)
-    within = Window.partitionBy("shard", "_slice").orderBy("_key", "doc_id")
-    exchanged = stored(
-        keyed.withColumn("shard", shard)
-        .withColumn("_slice", F.pmod("_key", F.lit(slices)))
-        .repartition("shard", "_slice")
-        .withColumn("_rank", F.row_number().over(within))
-    )
-    before = Window.partitionBy("shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = exchanged.groupBy("shard", "_slice").agg(F.count("*").alias("n"))
-    starts = starts.select("shard", "_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+
+    def place(key: str) -> dict[str, Column]:
+        below = F.filter(F.array(*map(F.lit, splitters)), lambda s: s <= F.col(key)) if splitters else F.array()
+        return {"shard": F.size(below), "_slice": F.pmod(key, F.lit(slices))}
+
     # One row per slice, of which there is one for each 128 MB.
-    slot = (F.col("_start") + F.col("_rank") - 1).cast("long")
-    return exchanged.join(starts, ["shard", "_slice"]).select(*docs.columns, "shard", slot.alias("slot"))
+    before = Window.partitionBy("shard").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumns(place("key")).groupBy("shard", "_slice").agg(F.count("*").alias("n"))
+    starts = stored(starts.select("shard", "_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy("shard", "_slice").orderBy("_key", "doc_id")
+    exchanged = docs.withColumn("_key", key).withColumns(place("_key")).repartition(shards * slices, "shard", "_slice")
+    ranked = exchanged.withColumn("_rank", F.row_number().over(within)).join(starts, ["shard", "_slice"])
+    return ranked.select(*docs.columns, "shard", (F.col("_start") + F.col("_rank") - 1).cast("long").alias("slot"))
 
 
 def shard_assignment(docs: DataFrame, shards: int = 24) -> DataFrame:

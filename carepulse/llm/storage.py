@@ -9,6 +9,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,18 @@ def _remove(path, file_system) -> None:
         print(f"could not remove intermediate table {path}: {error}")
 
 
+# Paths written in this process, with their file systems, that are still there.
+_written: list = []
+
+
+def _remove_all() -> None:
+    while _written:
+        _remove(*_written.pop())
+
+
+atexit.register(_remove_all)
+
+
 def new_location(spark: SparkSession) -> str:
     """A path in the shared folder for one new table or set of files.
 
@@ -42,7 +55,7 @@ def new_location(spark: SparkSession) -> str:
     """
     location = f"{shared_folder(spark)}/llm-{uuid.uuid4().hex}"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    atexit.register(_remove, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()))
+    _written.append((path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())))
     return location
 
 
@@ -53,6 +66,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def stored_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored result of ``build()``, without the tables that were written on the way to it."""
+    before = len(_written)
+    result = stored(build())
+    for _ in range(len(_written) - before - 1):
+        _remove(*_written.pop(before))
+    return result
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of the corpus."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

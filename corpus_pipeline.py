@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.llm import decontamination, jaccard, mixing, sharding, toxicity
-from carepulse.llm.storage import read_table, stored
+from carepulse.llm.storage import read_table, stored_result
 
 SHARDS = 24
 
@@ -53,5 +53,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
+        docs = stored_result(lambda: stage(spark, docs, folder))
     return docs
