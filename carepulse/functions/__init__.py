@@ -6,9 +6,10 @@ expressions stay inside whole-stage code generation.
 
 from carepulse.functions.parsing import parse_date, parse_flag, parse_number
 from carepulse.functions.rounding import round_half_even, round_report
-from carepulse.functions.ratios import percent_of, rate_pct, safe_divide
+from carepulse.functions.ratios import exact_mean, percent_of, rate_pct, safe_divide
 
 __all__ = [
+    "exact_mean",
     "parse_date",
     "parse_flag",
     "parse_number",

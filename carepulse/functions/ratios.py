@@ -19,3 +19,13 @@ def percent_of(numerator: Column, denominator: Column) -> Column:
 def rate_pct(condition: Column) -> Column:
     """Aggregate: percent of rows where ``condition`` is true (NULL counts as false)."""
     return F.lit(100.0) * F.avg(F.when(condition, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def exact_mean(value: Column, decimals: int) -> Column:
+    """Aggregate: mean of a double that has at most ``decimals`` decimals.
+
+    The sum is exact, so a mean that lies halfway between two rounded values is
+    rounded alike in whatever order the rows are added.
+    """
+    total = F.sum(F.round(value, decimals).cast(f"decimal(18,{decimals})"))
+    return F.try_divide(total, F.count(value)).cast("double")

@@ -18,11 +18,12 @@ from carepulse.operators import (
     analyses, approx, cleaning, demand, episodes, extract, kpis, labels, members, page_cube, quality, reentries, views,
 )
 from carepulse.operators import capacity as capacity_ops
-from carepulse.plans import publish, report, report_history, review
+from carepulse.plans import history, publish, report, report_history, review
 from carepulse.plans.model import VisitModel
 from carepulse.session import job_output_dir
 from carepulse.sources import read_table
-from carepulse.sources.store import materialize, write_table
+from carepulse.sources.store import materialize, table_stamp, write_table
+from carepulse.sources.tables import table_path
 
 
 def _model(spark: SparkSession, folder: str) -> VisitModel:
@@ -56,8 +57,9 @@ def cleaning_issue_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_visit_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows that cleaning removed, with the step that removed them."""
-    return cleaning.rejected_from_audit(_model(spark, folder).audited)
+    """Quarantine of raw rows that cleaning removed, written beside the cleaned visits."""
+    rejected = cleaning.rejected_from_audit(_model(spark, folder).audited)
+    return materialize(rejected, f"{job_output_dir(spark, 'clean_visits', folder)}/rejected_visits")
 
 
 # --- capacity -------------------------------------------------------------------
@@ -530,12 +532,16 @@ def member_visit_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_visit_history(spark: SparkSession, folder: str, student_id: str | None = None) -> DataFrame:
-    """Cleaned visits of one individual (default: the member with most visits)."""
-    m = _shared(spark, folder)
-    if student_id is None:
-        top = m.cleaned.groupBy("student_id").count().orderBy(F.col("count").desc(), "student_id").first()
-        student_id = top["student_id"] if top else ""
-    return members.member_visit_history(m.cleaned, student_id)
+    """Cleaned visits of one individual (default: the member with most visits).
+
+    The first call after the input tables changed writes all histories, sorted
+    by person; others read only the part that holds the individual.
+    """
+    inputs = [table_path(folder, name) for name in ("visit_records", "members", "service_catalog")]
+    stamps = ".".join(table_stamp(spark, path) for path in inputs)
+    path = f"{job_output_dir(spark, 'member_visit_history', folder)}/{stamps}"
+    history.build_if_needed(_model(spark, folder).cleaned, path)
+    return history.visit_history(spark, path, student_id or history.most_frequent_visitor(spark, path) or "")
 
 
 def member_visit_timeline(spark: SparkSession, folder: str) -> DataFrame:

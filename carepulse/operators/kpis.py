@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse import config
-from carepulse.functions import percent_of, rate_pct, round_half_even, safe_divide
+from carepulse.functions import exact_mean, percent_of, rate_pct, round_half_even, safe_divide
 from carepulse.operators.capacity import capacity_with_wait
 from carepulse.operators.lookup import bounded_broadcast
-from carepulse.operators.model_sql import over_model
+from carepulse.operators.model_sql import exact_mean_sql, over_model
 
 
 def _long(agg: DataFrame, names: list[str]) -> DataFrame:
@@ -34,7 +34,7 @@ def kpi_ingredients(cleaned: DataFrame, capacity: DataFrame, services: DataFrame
         F.avg("wait_time_minutes").alias("avg_wait"),
         F.median("wait_time_minutes").alias("median_wait"),
         F.avg("consultation_duration").alias("avg_duration"),
-        F.avg("satisfaction_score").alias("avg_satisfaction"),
+        exact_mean(F.col("satisfaction_score"), 1).alias("avg_satisfaction"),
         rate_pct(F.col("referral_required")).alias("referral_rate"),
         rate_pct(F.col("follow_up_required")).alias("follow_up_rate"),
         F.count_distinct("year_month").alias("months"),
@@ -46,7 +46,7 @@ def kpi_ingredients(cleaned: DataFrame, capacity: DataFrame, services: DataFrame
         .agg(F.count(F.lit(1)).alias("served"), F.count_if(F.col("n") > 1).alias("repeaters"))
     )
     caps = capacity.agg(
-        F.avg("capacity_utilization_pct").alias("mean_pct"),
+        exact_mean(F.col("capacity_utilization_pct"), 2).alias("mean_pct"),
         F.count_if(F.col("capacity_utilization_pct") > config.OVER_CAPACITY_PCT).alias("exceptions"),
     )
     catalogue = services.agg(F.sum("monthly_capacity").alias("total_capacity"))
@@ -138,10 +138,10 @@ def monthly_kpis(cleaned: DataFrame, capacity: DataFrame) -> DataFrame:
         F.median("wait_time_minutes").alias("median_wait_time"),
         rate_pct(F.col("referral_required")).alias("referral_rate"),
         rate_pct(F.col("follow_up_required")).alias("follow_up_rate"),
-        F.avg("satisfaction_score").alias("avg_satisfaction"),
+        exact_mean(F.col("satisfaction_score"), 1).alias("avg_satisfaction"),
     )
     cap = capacity.groupBy("year_month").agg(
-        F.avg("capacity_utilization_pct").alias("avg_capacity_utilization_pct")
+        exact_mean(F.col("capacity_utilization_pct"), 2).alias("avg_capacity_utilization_pct")
     )
     previous = F.lag("total_visits").over(Window.orderBy("year_month"))
     growth = F.coalesce(
@@ -323,10 +323,10 @@ SELECT
   round_even((SELECT avg(consultation_duration) FROM v), 2) AS average_consultation_duration,
   round_even((SELECT 100.0 * ((CAST(count(*) AS DOUBLE) / (SELECT sum(monthly_capacity) FROM service_catalog))
                                / count(DISTINCT year_month)) FROM v), 2) AS service_utilization,
-  round_even((SELECT avg(capacity_utilization_pct) FROM capacity_utilization), 2) AS capacity_utilization,
+  """ + f"(SELECT {exact_mean_sql('capacity_utilization_pct', 2, 2)} FROM capacity_utilization) AS capacity_utilization," + r"""
   round_even((SELECT 100.0 * avg(CASE WHEN referral_required THEN 1.0 ELSE 0.0 END) FROM v), 2) AS referral_rate,
   round_even((SELECT 100.0 * avg(CASE WHEN follow_up_required THEN 1.0 ELSE 0.0 END) FROM v), 2) AS follow_up_rate,
-  round_even((SELECT avg(satisfaction_score) FROM v), 2) AS average_satisfaction,
+  """ + f"(SELECT {exact_mean_sql('satisfaction_score', 1, 2)} FROM v) AS average_satisfaction," + r"""
   round_even(coalesce((SELECT 100.0 * avg(CASE WHEN access_status = 'Restricted' THEN 1.0 ELSE 0.0 END) FROM access_grid), 0.0), 2) AS access_restriction_rate,
   round_even(coalesce((SELECT 100.0 * avg(CASE WHEN access_status = 'Delayed' THEN 1.0 ELSE 0.0 END) FROM access_grid), 0.0), 2) AS delayed_access_rate,
   round_even((SELECT g FROM growth), 2) AS monthly_growth,
@@ -339,12 +339,12 @@ WITH m AS (
          avg(wait_time_minutes) AS w, CAST(median(wait_time_minutes) AS DOUBLE) AS mw,
          100.0 * avg(CASE WHEN referral_required THEN 1.0 ELSE 0.0 END) AS rr,
          100.0 * avg(CASE WHEN follow_up_required THEN 1.0 ELSE 0.0 END) AS fr,
-         avg(satisfaction_score) AS s
+""" + f"         {exact_mean_sql('satisfaction_score', 1, 2)} AS s" + r"""
   FROM clean_visits GROUP BY year_month),
-c AS (SELECT year_month, avg(capacity_utilization_pct) AS cu FROM capacity_utilization GROUP BY year_month)
+""" + f"c AS (SELECT year_month, {exact_mean_sql('capacity_utilization_pct', 2, 2)} AS cu FROM capacity_utilization GROUP BY year_month)" + r"""
 SELECT m.year_month, total_visits, unique_students, round_even(w, 2) AS avg_wait_time,
        round_even(mw, 2) AS median_wait_time, round_even(rr, 2) AS referral_rate, round_even(fr, 2) AS follow_up_rate,
-       round_even(s, 2) AS avg_satisfaction, round_even(cu, 2) AS avg_capacity_utilization_pct,
+       s AS avg_satisfaction, cu AS avg_capacity_utilization_pct,
        round_even(coalesce(100.0 * (CAST(total_visits AS DOUBLE) / NULLIF(lag(total_visits) OVER (ORDER BY m.year_month), 0) - 1.0), 0.0), 2)
          AS monthly_growth_pct
 FROM m LEFT JOIN c ON m.year_month = c.year_month
@@ -394,3 +394,19 @@ SELECT CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x
        count(*) AS pairs
 FROM pairs
 """)
+
+TOP_SERVICE_SQL = over_model(r"""
+SELECT service_category, count(*) AS visits FROM clean_visits GROUP BY service_category
+ORDER BY visits DESC, service_category LIMIT 1
+""")
+
+SEGMENT_DELAY_SQL = r"""
+SELECT coalesce(max(student_segment), 'No segment') AS student_segment, coalesce(max(n), 0) AS combinations
+FROM (SELECT student_segment, count(*) AS n FROM access_grid WHERE access_status IN ('Delayed', 'Restricted')
+      GROUP BY student_segment ORDER BY n DESC, student_segment LIMIT 1)
+"""
+
+TOP_HOSTEL_SQL = over_model(r"""
+SELECT m.hostel, count(*) AS visits FROM clean_visits v JOIN members m ON m.student_id = v.student_id
+WHERE m.hostel IS NOT NULL GROUP BY m.hostel ORDER BY visits DESC, m.hostel LIMIT 1
+""")

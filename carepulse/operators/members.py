@@ -1,8 +1,8 @@
 """Per-individual frames: profile with visit summary, history, daily timeline, service mix.
 
 All of them are computed for every individual at once with ``groupBy`` on
-``student_id`` (partial aggregation keeps the walk-in account's share small);
-the single-person history is a filter that the Parquet reader can push down.
+``student_id`` (partial aggregation keeps the walk-in account's share small).
+``plans/history.py`` keeps the histories of single persons.
 """
 
 from __future__ import annotations
@@ -55,15 +55,6 @@ def member_visit_summary(cleaned: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def member_visit_history(cleaned: DataFrame, student_id: str) -> DataFrame:
-    """All cleaned visits of one individual, newest first (a filter, no shuffle but the sort)."""
-    return (
-        cleaned.where(F.col("student_id") == student_id)
-        .select(*HISTORY_COLUMNS)
-        .orderBy(F.col("visit_date").desc(), F.col("visit_id"))
-    )
-
-
 def member_visit_timeline(cleaned: DataFrame) -> DataFrame:
     """Visits per (individual, day) for everyone."""
     return cleaned.groupBy("student_id", "visit_date").agg(F.count(F.lit(1)).alias("visits"))

@@ -26,3 +26,15 @@ def over_model(body: str) -> str:
         # The body's own common table expressions continue the list.
         return f"{head},\n{text[4:]}"
     return f"{head}\n{text}"
+
+
+def exact_mean_sql(value: str, decimals: int, digits: int) -> str:
+    """Mean of a double with at most ``decimals`` decimals, rounded half to even in whole numbers.
+
+    For values that are not negative.
+    """
+    total = f"CAST(sum(CAST(round({value} * {10**decimals}) AS HUGEINT)) AS HUGEINT) * {10 ** max(0, digits - decimals)}"
+    rows = f"(nullif(count({value}), 0) * {10 ** max(0, decimals - digits)})"
+    whole, rest = f"(({total}) // {rows})", f"(({total}) % {rows})"
+    up = f"CASE WHEN 2 * {rest} > {rows} OR (2 * {rest} = {rows} AND {whole} % 2 = 1) THEN 1 ELSE 0 END"
+    return f"CAST({whole} + {up} AS DOUBLE) / {10**digits}"

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse import config
-from carepulse.functions import percent_of, round_half_even, safe_divide
+from carepulse.functions import exact_mean, percent_of, round_half_even, safe_divide
 from carepulse.operators.analyses import visit_measures
 from carepulse.operators.capacity import capacity_with_wait
-from carepulse.operators.model_sql import over_model
+from carepulse.operators.model_sql import exact_mean_sql, over_model
 
 
 def _with_member(cleaned: DataFrame, members: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
@@ -231,7 +231,7 @@ def target_vs_actual(cleaned: DataFrame, services: DataFrame) -> DataFrame:
     """Per capacity service: mean utilisation, mean target wait and actual mean wait."""
     per_month = capacity_with_wait(cleaned, services)
     return per_month.groupBy("service_category").agg(
-        round_half_even(F.avg("capacity_utilization_pct"), 1).alias("actual_utilization"),
+        round_half_even(exact_mean(F.col("capacity_utilization_pct"), 2), 1).alias("actual_utilization"),
         round_half_even(F.avg("target_wait_time"), 1).alias("target_wait_time"),
         round_half_even(safe_divide(F.sum("wait_sum"), F.sum("wait_n")), 1).alias("actual_wait_time"),
     )
@@ -413,7 +413,7 @@ SELECT (SELECT avg(wait_time_minutes) FROM clean_visits) AS avg_wait_time,
 """)
 
 TARGET_VS_ACTUAL_SQL = over_model(r"""
-SELECT c.service_category, round_even(avg(c.capacity_utilization_pct), 1) AS actual_utilization,
+""" + f"SELECT c.service_category, {exact_mean_sql('c.capacity_utilization_pct', 2, 1)} AS actual_utilization," + r"""
        round_even(avg(c.target_wait_time), 1) AS target_wait_time,
        round_even((SELECT avg(v.wait_time_minutes) FROM clean_visits v WHERE v.service_category = c.service_category), 1)
          AS actual_wait_time
@@ -442,3 +442,8 @@ SELECT count(*) AS total_visits, count(DISTINCT student_id) AS unique_students,
        round_even(avg(wait_time_minutes), 2) AS average_wait_time, round_even((SELECT g FROM growth), 2) AS monthly_growth
 FROM clean_visits
 """)
+
+TOP_SERVICES_SQL = over_model(r"""
+SELECT service_category, count(*) AS visits FROM clean_visits GROUP BY service_category
+ORDER BY visits DESC, service_category LIMIT 10
+""")

@@ -78,6 +78,13 @@ def content_of(df: DataFrame, *columns: str) -> str:
     return df.agg(content_digest(*(columns or df.columns))).first()[0]
 
 
+def table_stamp(spark: SparkSession, path: str) -> str:
+    """Size, number of files and time of the last change of a table; no data is read."""
+    hpath, fs = _hadoop_path(spark, path)
+    content = fs.getContentSummary(hpath)
+    return f"{fs.getFileStatus(hpath).getModificationTime()}_{content.getLength()}_{content.getFileCount()}"
+
+
 def add_marker(spark: SparkSession, path: str) -> None:
     """Create the empty file ``path``."""
     hpath, fs = _hadoop_path(spark, path)

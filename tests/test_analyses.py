@@ -17,7 +17,7 @@ _PARTS = {"AUDITED_VISITS_SQL", "CLEAN_VISITS_SQL", "CAPACITY_UTILIZATION_SQL"}
 # Statements written over the model names rather than wrapped at definition.
 _OVER_MODEL = {
     "SERVICE_MONTH_RUNNING_LOAD_SQL", "ACCESS_MATRIX_BUILD_SQL", "PERIOD_SNAPSHOT_SQL",
-    "PERIOD_SERVICE_SUMMARY_SQL", "CLEANING_ISSUE_LOG_SQL", "REJECTED_VISIT_ROWS_SQL",
+    "PERIOD_SERVICE_SUMMARY_SQL", "PERIOD_CAPACITY_TOP_SQL", "CLEANING_ISSUE_LOG_SQL", "REJECTED_VISIT_ROWS_SQL",
 }
 
 
