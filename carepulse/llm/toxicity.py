@@ -33,8 +33,11 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 REPEATED = re.compile(r"([^\W\d_])\1\1")
-SPACED = re.compile(r" \S(?: \S){3,}(?= )")
+DOUBLED = re.compile(r"([^\W\d_])\1")
+# Single characters apart from each other; punctuation may stand before and after them.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s+\S){3,}(?=[^\w\s]*(?!\S))")
 _EDGES = string.punctuation.replace("@", "").replace("$", "")
+_PUNCTUATION = "".join(c for c in string.punctuation if c not in LOOKALIKES)
 
 # Most labelled documents that the lexicon is learned from.
 SAMPLE_ROWS = 20_000
@@ -44,8 +47,6 @@ WEIGHT_ROWS = 5_000
 EVIDENCE = 12.0
 # Share of toxic documents among those with a sign, from which it enters the lexicon.
 RELIABLE = 0.75
-# Most entries of the lexicon, strongest first.
-LEXICON_WORDS = 20_000
 # Score of a text without any sign of toxicity.
 FLOOR = 0.01
 # Log odds beyond which more evidence changes nothing.
@@ -120,13 +121,20 @@ class Reader:
         self.log_p = letters.log_probabilities()
 
     def plain(self, token: str) -> list[str]:
-        """Words that a token without white space stands for, if any."""
-        core = token.strip(_EDGES)
+        """Words that a token without white space may stand for, if any.
+
+        A symbol at its edge may be punctuation or a letter, and a doubled
+        letter may be meant, so such a token has a reading for either case.
+        """
+        core, wide = token.strip(_EDGES), token.strip(_PUNCTUATION)
+        found = []
         if core.isalpha() and not REPEATED.search(core):
-            return [core]
-        if len(core) < 3 or not any(c.isalpha() for c in core):
-            return []
-        return restore(core, self.log_p).split()
+            found = [core, DOUBLED.sub(r"\1", core)] if DOUBLED.search(core) else [core]
+        elif len(core) >= 3 and any(c.isalpha() for c in core):
+            found = restore(core, self.log_p).split()
+        if wide != core and len(wide) >= 3 and any(c.isalpha() for c in core):
+            found += restore(wide, self.log_p).split()
+        return found
 
     def words(self, text: str | None, ignored: set[str] | frozenset[str] = frozenset()) -> dict[str, list[str]]:
         """Plain words by the token they were read from, for all tokens not in ``ignored``."""
@@ -219,7 +227,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
 
     ``training`` selects the labels to learn from. A sign enters the lexicon
     when most documents that have it are toxic and the log-likelihood ratio
-    against the base rate rules out chance. A part of the sample, three numbers
+    against the base rate rules out chance, so the size of the sample bounds
+    the lexicon. A part of the sample, three numbers
     for each document, then fits the weights of evidence and length.
     """
     letters = fit_letters(docs)
@@ -232,8 +241,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Column | None = N
         sign_counts(sample, letters)
         .select("sign", share.alias("share"), evidence.alias("evidence"))
         .filter((F.col("share") >= max(RELIABLE, rate)) & (F.col("evidence") >= EVIDENCE))
-        .orderBy(F.desc("evidence"), "sign")
-        .limit(LEXICON_WORDS)
     )
     model = ToxicityModel(letters, {row.sign: row.share for row in strong.collect()})
     if not model.lexicon:
@@ -262,9 +269,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             found: dict[str, float] = {}
             for token, words in reader.words(text, harmless).items():
                 shares = {word: max(lexicon.get(sign, 0.0) for sign in signs(word)) for word in words}
-                shares = {word: share for word, share in shares.items() if share}
-                found.update(shares)
-                if not shares:
+                # Readings of one token are alternatives, so only the worst one counts.
+                worst = max(shares, key=lambda word: (shares[word], word), default="")
+                if shares.get(worst):
+                    found[worst] = shares[worst]
+                else:
                     harmless.add(token)
             if len(harmless) > _WORDS_HELD:
                 harmless.clear()

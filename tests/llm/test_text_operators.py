@@ -97,6 +97,22 @@ def test_disguised_insults(spark):
     assert {r.predicted for r in toxicity.toxicity_scores(docs, labels.filter("false")).collect()} == {0}
 
 
+def test_disguises_at_edges_and_doubled_letters(spark):
+    # "idrobnik" is an invented insult; the other words are harmless filler.
+    plain = ["the garden is green", "we walk along the river", "tea and bread for all", "old maps of the coast"]
+    rows = [(i, plain[i % 4] + (" idrobnik" if i % 5 == 0 else "") + f" w{i}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) AS toxic"))
+    bad = [
+        "you !drobnik", "|drobnik.", "idroobnik", "iddroobbnik!", "(idrobnik)", "i d r o b n i k", "so\ni d r o b n i k.", "i  d\tr o  b n i k\nyes",
+        'an "i d r o b n i k", they say', "!dr0bn|k",
+    ]
+    clean = ["the garden!", "(tea) + bread", "a b c d e", "look! |river|", "wood and grass", "1 2 3 4 5 6"]
+    frame = spark.createDataFrame(list(enumerate(bad + clean)), "doc_id long, text string")
+    scores = dict(frame.select("doc_id", toxicity.toxicity(frame.text, model)["score"]).collect())
+    assert [scores[i] >= 0.5 for i in range(len(bad + clean))] == [True] * len(bad) + [False] * len(clean)
+
+
 def test_token_counts_and_base_score(spark):
     rows = [(i, "the cat Sat on the mat" if i % 2 else "un chat É noir dort") for i in range(40)]
     rows += [(None, None), (41, ""), (41, "unseen words")]
