@@ -3,6 +3,8 @@
 Every passage of two or more lines consists of pairs of neighbouring lines, so
 a passage repeats exactly where all its pairs do. Each pair is looked up in the
 whole corpus, which finds passages of any length wherever they begin and end.
+The first place of a pair is never touched, also where its lines belong to
+other repeated passages, so nothing disappears from the corpus altogether.
 """
 
 from __future__ import annotations
@@ -36,9 +38,10 @@ def line_pairs(text: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without passages of two or more lines that an earlier document or place has too.
 
-    Blank lines inside a passage go with it but do not count as its lines. The
-    copy with the smallest doc_id stays, null ids last; copies within one
-    document count as well unless they overlap the first. Adds n_lines,
+    Blank lines inside a passage go with it but do not count as its lines. Of
+    every two neighbouring lines, the copy with the smallest doc_id stays whole,
+    null ids last; copies within one document count as well unless they overlap
+    the first. Adds n_lines,
     n_removed_lines and n_removed_chunks (runs of removed lines), replacing
     input columns of these names. A null text stays null, with 0 lines.
     """
@@ -51,9 +54,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     # As a written table it meets the places in a join whose frequent keys Spark can split.
     origins = stored(origins.select("key", "origin"))
     overlaps = (F.col("place._row") == F.col("origin._row")) & (F.col("place.first") <= F.col("origin.last"))
-    copies = places.join(origins, "key").filter(~overlaps).select("place._row", "place.first", "place.last")
-    removed = copies.groupBy("_row").agg(F.collect_list(F.sequence("first", "last")).alias("_removed"))
-    removed = removed.select("_row", F.array_distinct(F.flatten("_removed")).alias("_removed"))
+    copies = places.join(origins, "key").filter(~overlaps).select("place.*", F.lit(True).alias("again"))
+    lines = copies.unionByName(origins.select("origin.*", F.lit(False).alias("again"))).withColumn("lines", F.sequence("first", "last"))
+    sides = [F.flatten(F.collect_list(F.when(F.col("again") == again, F.col("lines")))) for again in (True, False)]
+    removed = lines.groupBy("_row").agg(F.array_except(*sides).alias("_removed")).filter(F.size("_removed") > 0)
 
     def without(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.col("_removed"))

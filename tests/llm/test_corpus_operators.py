@@ -1,6 +1,7 @@
 """Operators over whole corpora, held against plain computations. All rows are made up."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -135,6 +136,22 @@ def test_short_and_long_passages_go_whole(spark):
     assert sorted((r.doc_id, r.text, r.n_removed_lines, r.n_removed_chunks) for r in found.collect()) == wanted
 
 
+def test_no_passage_disappears(spark):
+    rows = [(2, "B\nC"), (3, "Z\nA"), (5, "Z\nA\nB\nC"), (7, "x\nA\nB\ny")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {2: "B\nC", 3: "Z\nA", 5: "A\nB", 7: "x\ny"}
+
+    draw = random.Random(6)
+    rows = [(i, "\n".join(draw.choice("abcdefghij") for _ in range(draw.randrange(12)))) for i in range(60)]
+
+    def pairs(texts):
+        return Counter(pair for text in texts for pair in zip(text.split("\n"), text.split("\n")[1:]))
+
+    before = pairs(text for _, text in rows)
+    kept = pairs(r.text for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert {pair for pair, n in before.items() if n > 1} <= set(kept) and kept.total() < 0.8 * before.total()
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(4)
     base = draw.standard_normal((60, 16))
