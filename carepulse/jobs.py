@@ -18,11 +18,11 @@ from carepulse.operators import (
     analyses, approx, cleaning, demand, episodes, extract, kpis, labels, members, page_cube, quality, reentries, views,
 )
 from carepulse.operators import capacity as capacity_ops
-from carepulse.plans import history, publish, report, report_history, review
+from carepulse.plans import history, office, publish, report, report_history, review
 from carepulse.plans.model import VisitModel
 from carepulse.session import job_output_dir
 from carepulse.sources import read_table
-from carepulse.sources.store import materialize, table_stamp, write_table
+from carepulse.sources.store import materialize, path_exists, table_stamp, write_table
 from carepulse.sources.tables import table_path
 
 
@@ -629,6 +629,28 @@ def report_history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return months
 
 
+def csv_report_export(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+    """Save the reports as CSV files for spreadsheets; one row per file."""
+    root = job_output_dir(spark, "csv_report_export", folder)
+    source = _model(spark, folder)
+    audited = materialize(source.audited, f"{root}/_audited")
+    model = report.materialized_model(source.with_tables(cleaning.cleaned_from_audit(audited)), f"{root}/_model")
+    chosen = report.resolve_period(model.cleaned, period) or "none"
+    return spark.createDataFrame(office.save_csv_reports(model, audited, chosen, f"{root}/csv"), "file string, row_count bigint")
+
+
+def published_run_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Check published tables, analyses and reports before people use them; a job that never ran is run first."""
+    made = {}
+    for job in (publish_model_tables, named_analysis_export, report_history_refresh):
+        made[job] = job_output_dir(spark, job.__name__, folder)
+        if not path_exists(spark, made[job]):
+            job(spark, folder)
+    tables, analyses, reports = made.values()
+    checks = office.check_run(_model(spark, folder), tables, f"{analyses}/analyses", reports)
+    return spark.createDataFrame(checks, "position int, check_name string, observed bigint, passed boolean")
+
+
 # --- publishing ---------------------------------------------------------------------------
 
 
