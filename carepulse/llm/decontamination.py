@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.llm.storage import stored
-from carepulse.llm.words import ascii_lower
+from carepulse.llm.words import ascii_lower, let
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word before its letters are lower-cased.
+A_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 RAREST = 2
 
 
@@ -85,28 +87,31 @@ def likely_passages(docs: DataFrame, items: DataFrame, window: int) -> DataFrame
     )
 
 
-def compare_passages(docs: DataFrame, likely: DataFrame, slack: int) -> DataFrame:
-    """``docs`` with ``matches``: the ``likely`` passages compared word by word, and ``_n_words``."""
+def passages_of_texts(docs: DataFrame, items: DataFrame, window: int, slack: int) -> DataFrame:
+    """(text_key, matches) of each different text that has passages, as a written table.
 
-    def check(candidate: Column, passage: Column) -> Column:
+    Only texts with likely passages move, and equal ones are compared once.
+    """
+    likely = likely_passages(docs, items, window)
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    suspects = keyed.join(likely.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+
+    def check(found: Column, candidate: Column, passage: Column) -> Column:
         start, length = passage["start"] + candidate["shift"], passage["length"]
         wanted = F.slice(candidate["words"], passage["start"] + 1, length)
         first = F.greatest(F.lit(0), start - slack)
-        exact = F.slice("_words", start + 1, length) == wanted
-        near = F.size(F.array_except(wanted, F.slice("_words", first + 1, start - first + length + slack))) == 0
+        exact = F.slice(found, start + 1, length) == wanted
+        near = F.size(F.array_except(wanted, F.slice(found, first + 1, start - first + length + slack))) == 0
         return F.struct(
             candidate["item_id"].alias("item_id"), start.alias("start"), length.alias("length"), exact.alias("exact"), near.alias("near")
         )
 
-    compared = F.flatten(F.transform("_candidates", lambda c: F.transform(c["likely"], lambda p: check(c, p))))
-    matches = F.transform(F.filter(compared, lambda m: m["exact"] | m["near"]), lambda m: m.dropFields("near"))
-    kept = [c for c in docs.columns if c != "matches"]
-    return (
-        docs.select(*kept, F.xxhash64("text").alias("_text_key"))
-        .join(likely.select(F.col("text_key").alias("_text_key"), F.col("candidates").alias("_candidates")), "_text_key", "left")
-        .withColumn("_words", words(F.col("text")))
-        .select(*kept, F.size("_words").alias("_n_words"), F.coalesce(matches, F.array()).alias("matches"))
-    )
+    def compare(found: Column) -> Column:
+        compared = F.flatten(F.transform("candidates", lambda c: F.transform(c["likely"], lambda p: check(found, c, p))))
+        return F.transform(F.filter(compared, lambda m: m["exact"] | m["near"]), lambda m: m.dropFields("near"))
+
+    matches = suspects.join(likely, "text_key").select("text_key", let(words(F.col("text")), compare).alias("matches"))
+    return stored(matches.filter(F.size("matches") > 0))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: int = 3) -> DataFrame:
@@ -120,7 +125,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slack: in
     Different texts may share an item_id or have none: each is looked up by itself.
     An input column ``matches`` is replaced; null texts have no matches.
     """
-    return compare_passages(docs, likely_passages(docs, items, window), slack)
+    return _with_matches(docs.withColumn("_text_key", F.xxhash64("text")), passages_of_texts(docs, items, window, slack))
+
+
+def _with_matches(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    kept = [c for c in keyed.columns if c not in ("matches", "_text_key")]
+    joined = keyed.select(*kept, "_text_key").join(found.withColumnRenamed("text_key", "_text_key"), "_text_key", "left")
+    return joined.select(*kept, F.coalesce("matches", F.array()).alias("matches"))
 
 
 def _exact() -> Column:
@@ -129,14 +140,16 @@ def _exact() -> Column:
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Per document: its words, those inside a passage of an item, and the items found."""
-    found = find_passages(docs.select("doc_id", "text"), items)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(A_WORD)), F.lit(0)).cast("long")
+    narrow = docs.select("doc_id", n_words.alias("n_words"), F.xxhash64("text").alias("_text_key"))
+    found = _with_matches(narrow, passages_of_texts(docs, items, window=10, slack=3))
     hit = F.flatten(F.transform(_exact(), lambda m: F.sequence(m["start"], m["start"] + m["length"] - 1)))
     ids = F.array_sort(F.array_distinct(F.transform(_exact(), lambda m: m["item_id"].cast("string"))))
     near = F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string")))
     n_hit = F.size(F.array_distinct(hit)).cast("long")
     return found.select(
         "doc_id",
-        F.col("_n_words").cast("long").alias("n_words"),
+        "n_words",
         n_hit.alias("n_hit"),
         F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", ids), 256).alias("items_sha256"),
@@ -148,12 +161,8 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without those that hold an exact passage of an item; all columns stay.
 
-    Only texts with likely passages are compared, and only the keys of
-    contaminated ones meet the documents again.
+    Only the keys of contaminated texts meet the documents again.
     """
-    likely = likely_passages(docs, items, window)
-    texts = docs.select("text", F.xxhash64("text").alias("_text_key"))
-    suspects = texts.join(likely.select(F.col("text_key").alias("_text_key")), "_text_key", "left_semi")
-    found = compare_passages(suspects.select("text"), likely, 0).filter(F.size(_exact()) > 0)
-    contaminated = stored(found.select(F.xxhash64("text").alias("_text_key")).distinct())
+    found = passages_of_texts(docs, items, window, slack=0).filter(F.size(_exact()) > 0)
+    contaminated = stored(found.select(F.col("text_key").alias("_text_key")))
     return docs.withColumn("_text_key", F.xxhash64("text")).join(contaminated, "_text_key", "left_anti").select(*docs.columns)
