@@ -10,19 +10,21 @@ from __future__ import annotations
 
 import os
 import secrets
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import (
-    analyses, approx, cleaning, demand, episodes, extract, kpis, labels, members, page_cube, quality, reentries, views,
+    analyses, approx, cleaning, demand, digests, drivers, episodes, extract, kpis, labels, members, page_cube, people_index,
+    quality, reentries, views,
 )
 from carepulse.operators import capacity as capacity_ops
 from carepulse.plans import history, office, publish, report, report_history, review
 from carepulse.plans.model import VisitModel
 from carepulse.session import job_output_dir
 from carepulse.sources import read_table
-from carepulse.sources.store import materialize, path_exists, table_stamp, write_table
+from carepulse.sources.store import materialize, path_exists, table_complete, table_stamp, write_table
 from carepulse.sources.tables import table_path
 
 
@@ -35,6 +37,12 @@ def _shared(spark: SparkSession, folder: str) -> VisitModel:
     return VisitModel.from_folder(spark, folder).shared()
 
 
+def _dir_for_inputs(spark: SparkSession, folder: str, job: str) -> str:
+    """Output folder of ``job`` that changes when the visits, members or services do."""
+    inputs = [table_path(folder, name) for name in ("visit_records", "members", "service_catalog")]
+    return f"{job_output_dir(spark, job, folder)}/{'.'.join(table_stamp(spark, path) for path in inputs)}"
+
+
 # --- cleaning -----------------------------------------------------------------
 
 
@@ -537,9 +545,7 @@ def member_visit_history(spark: SparkSession, folder: str, student_id: str | Non
     The first call after the input tables changed writes all histories, sorted
     by person; others read only the part that holds the individual.
     """
-    inputs = [table_path(folder, name) for name in ("visit_records", "members", "service_catalog")]
-    stamps = ".".join(table_stamp(spark, path) for path in inputs)
-    path = f"{job_output_dir(spark, 'member_visit_history', folder)}/{stamps}"
+    path = _dir_for_inputs(spark, folder, "member_visit_history")
     history.build_if_needed(_model(spark, folder).cleaned, path)
     return history.visit_history(spark, path, student_id or history.most_frequent_visitor(spark, path) or "")
 
@@ -559,6 +565,45 @@ def care_episodes(spark: SparkSession, folder: str, gap_days: int = episodes.GAP
     return episodes.care_episodes(_shared(spark, folder).cleaned, gap_days)
 
 
+def people_filter_index(spark: SparkSession, folder: str, within: dict[str, list[str]] | None = None) -> DataFrame:
+    """People who meet each pair of filter values, optionally among those who meet further filters.
+
+    The first call after the input tables changed writes the index; others read only that.
+    """
+    root = _dir_for_inputs(spark, folder, "people_filter_index")
+    if not table_complete(spark, f"{root}/index"):
+        m = _model(spark, folder)
+        # People keep the numbers under which they are written.
+        numbered = people_index.visitor_conditions(m.cleaned, m.members).withColumn("number", F.monotonically_increasing_id())
+        people = materialize(numbered, f"{root}/people")
+        write_table(people_index.condition_bitmaps(people), f"{root}/index")
+    return people_index.people_by_condition_pair(spark.read.parquet(f"{root}/index"), within)
+
+
+def period_sketch_store(
+    spark: SparkSession, folder: str, from_date: date | None = None, to_date: date | None = None
+) -> DataFrame:
+    """Visits, people and median wait of every calendar period, or from one date to another.
+
+    The first call after the input tables changed writes the daily digests; others read only those.
+    """
+    path = f"{_dir_for_inputs(spark, folder, 'period_sketch_store')}/digests"
+    if not table_complete(spark, path):
+        write_table(digests.daily_digests(_model(spark, folder).cleaned), path)
+    return digests.period_figures(spark.read.parquet(path), from_date, to_date)
+
+
+def wait_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes that service, priority, month and load each add to the wait."""
+    m = _shared(spark, folder)
+    return drivers.wait_drivers(m.cleaned, m.capacity)
+
+
+def demand_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """How each service's demand rises and falls with the calendar month and the weekday."""
+    return drivers.demand_seasonality(_model(spark, folder).cleaned)
+
+
 def population_members(spark: SparkSession, folder: str) -> DataFrame:
     """Individuals of each population group in id order, to choose a person from."""
     return members.population_members(read_table(spark, folder, "members"))

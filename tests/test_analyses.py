@@ -7,7 +7,7 @@ from tests.support import duckdb_over, normalise
 
 from carepulse import jobs
 from carepulse.operators import (
-    analyses, arrivals, capacity, cleaning, demand, episodes, kpis, members, page_cube, quality, views,
+    analyses, arrivals, capacity, cleaning, demand, episodes, kpis, members, page_cube, people_index, quality, views,
 )
 from carepulse.operators.model_sql import over_model
 from carepulse.plans import publish, report
@@ -27,7 +27,8 @@ def _statements() -> dict[str, str]:
         "capacity_utilization": over_model("SELECT * FROM capacity_utilization"),
     }
     for module in (
-        analyses, arrivals, capacity, cleaning, demand, episodes, kpis, members, page_cube, quality, views, publish, report,
+        analyses, arrivals, capacity, cleaning, demand, episodes, kpis, members, page_cube, people_index, quality, views,
+        publish, report,
     ):
         for name in dir(module):
             if name.endswith("_SQL") and name not in _PARTS:
