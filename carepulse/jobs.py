@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import (
-    analyses, approx, cleaning, demand, digests, drivers, episodes, extract, kpis, labels, members, page_cube, people_index,
-    quality, reentries, views,
+    analyses, approx, cleaning, demand, digests, drivers, episodes, extract, forecast, kpis, labels, members, page_cube,
+    people_index, quality, reentries, views,
 )
 from carepulse.operators import capacity as capacity_ops
 from carepulse.plans import history, office, publish, report, report_history, review
@@ -604,6 +604,12 @@ def demand_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.demand_seasonality(_model(spark, folder).cleaned)
 
 
+def demand_forecast(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    """Expected visits of each service in the three months after ``as_of``, with its capacity."""
+    m = _model(spark, folder)
+    return forecast.demand_forecast(m.cleaned, m.services, as_of)
+
+
 def population_members(spark: SparkSession, folder: str) -> DataFrame:
     """Individuals of each population group in id order, to choose a person from."""
     return members.population_members(read_table(spark, folder, "members"))
