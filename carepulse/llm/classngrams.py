@@ -3,10 +3,12 @@
 Words fall into classes; a text's probability is that of its chain of classes
 times that of each word within its class. Exchange clustering finds the
 classes: words move, one at a time, to the class that raises the likelihood of
-the corpus most. Frequent words move on their own, all others by their ending.
+the corpus most. Frequent words are exchanged first, many times over; then every
+other word of the corpus moves once, to the class that its own neighbours make
+likeliest. Only words that the corpus lacks get their class from their ending.
 
-Word counts grow with the corpus. Only a bounded set of frequent words is sent
-to every task; the counts of all other words reach the texts through a join.
+Counts and classes grow with the corpus. Only a bounded set of common words is
+sent to every task; those of all other words reach the texts through a join.
 """
 
 from __future__ import annotations
@@ -99,7 +101,8 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
             rows, columns = h(between + out).sum(1) - h(between).sum(1), h(between + into[:, None]).sum(0) - h(between).sum(0)
             corner = np.diag(between)
             gain = rows + columns + h(corner + out + into + own) - h(corner + out) - h(corner + into) + h(corner)
-            left, right = between.sum(1), between.sum(0)
+            # Other classes keep this unit as a neighbour wherever it goes.
+            left, right = between.sum(1) + into, between.sum(0) + out
             gain -= h(left + out.sum() + own) - h(left) + h(right + into.sum() + own) - h(right)
             b = int(np.argmax(gain[:end]))
             b = a if gain[b] <= gain[a] + 1e-9 else b
@@ -120,27 +123,137 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Counts of all words, and what every task needs to score texts.
+    """What every task needs to score texts, and the table of less common words.
 
-    ``chain[i, j]``: log10 probability that class j follows class i.
-    ``mass[c]``: log10 of the smoothed number of words in class c.
+    ``rare``: (word, n, class) of all training words that are not in ``common``.
+    ``endings``: class of unknown words by ending. ``chain[i, j]``: log10
+    probability that class j follows class i. ``mass[c]``: log10 of the smoothed
+    number of words in class c.
     """
 
-    counts: DataFrame
+    rare: DataFrame
     texts: int
     tokens: int
     words: int
     common: list[bytes]
     common_counts: np.ndarray
-    classes: np.ndarray
+    common_classes: np.ndarray
+    endings: np.ndarray
     chain: np.ndarray
     mass: np.ndarray
 
 
-def _units(words: list[bytes], lookup: Lookup) -> tuple[np.ndarray, np.ndarray]:
-    """Number in the lookup and unit of each word."""
-    numbers = np.fromiter(map(lookup.__getitem__, words), np.int64, len(words))
-    return numbers, np.where(numbers < 0, -1 - numbers, numbers)
+class Vocabulary:
+    """Values of words: from a table for common ones, by ending for all others."""
+
+    def __init__(self, common: list[bytes], values: np.ndarray, endings: np.ndarray):
+        self.lookup = Lookup(zip(common, range(len(common))))
+        self.values, self.endings = values, endings
+
+    def read(self, text: bytes | None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Words of a text, their numbers (negative unless common) and values."""
+        words = (text or b"").lower().split()
+        numbers = np.fromiter(map(self.lookup.__getitem__, words), np.int64, len(words))
+        found, is_common = np.empty(len(words), np.int64), numbers >= 0
+        found[is_common] = self.values[numbers[is_common]]
+        found[~is_common] = self.endings[-1 - numbers[~is_common] - FREQUENT]
+        return words, numbers, found
+
+
+def _follower_counts(texts: DataFrame, common: list[bytes], values: np.ndarray, endings: np.ndarray, size: int) -> np.ndarray:
+    """``[i, j]``: how often value j follows value i; the end of a text has the last value.
+
+    At most ``size`` squared rows reach the driver, whatever the corpus.
+    """
+
+    def count(batches):
+        vocabulary, table = Vocabulary(common, values, endings), np.zeros(size * size, np.int64)
+        for batch in batches:
+            for text in batch["bytes"]:
+                path = np.concatenate([[size - 1], vocabulary.read(text.as_py())[2], [size - 1]])
+                np.add.at(table, path[:-1] * size + path[1:], 1)
+        seen = np.flatnonzero(table)
+        yield pa.RecordBatch.from_pydict({"pair": seen, "n": table[seen]})
+
+    seen = texts.select("bytes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size * size)
+    table[seen["pair"]] = seen["n"]
+    return table.reshape(size, size)
+
+
+def _chain(between: np.ndarray) -> np.ndarray:
+    """Log10 probabilities of each class after each, smoothed by how often classes occur."""
+    often = between.sum(0) + SMOOTHING
+    return np.log10((between + often / often.sum()) / (between.sum(1, keepdims=True) + 1))
+
+
+def neighbour_gains(between: np.ndarray) -> np.ndarray:
+    """Gain of putting a word into each class, per neighbour: rows 0 to 63 for classes before it, 64 to 127 after it."""
+    chain = _chain(between)
+    gains = np.concatenate([chain - np.log10(between.sum(0) + SMOOTHING), chain.T])
+    gains[:, -1] = -np.inf  # the class of the end of a text
+    return gains
+
+
+def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, endings: np.ndarray, gains: np.ndarray) -> DataFrame:
+    """(number, word, n, class) of every word that is not among the frequent ones.
+
+    Each goes to the class that its neighbours in the whole corpus make
+    likeliest. ``number`` is that of a common word, whose ``word`` is null.
+    """
+
+    def neighbours(batches):
+        vocabulary = Vocabulary(common, classes, endings)
+        held: Counter = Counter()
+        codes, waiting = [], 0
+
+        def flush():
+            nonlocal waiting
+            keys, n = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
+            numbers = pa.array([*(keys // (2 * CLASSES)).tolist(), *[None] * len(held)], pa.int64())
+            words = pa.array([*[None] * len(keys), *[word for word, _ in held]], pa.binary())
+            code = pa.array([*(keys % (2 * CLASSES)).tolist(), *[code for _, code in held]], pa.int32())
+            batch = pa.RecordBatch.from_arrays([numbers, words, code, pa.array([*n.tolist(), *held.values()], pa.int64())], ["number", "word", "code", "n"])
+            held.clear()
+            codes.clear()
+            waiting = 0
+            return batch
+
+        for batch in batches:
+            for text in batch["bytes"]:
+                words, numbers, found = vocabulary.read(text.as_py())
+                path = np.concatenate([[CLASSES - 1], found, [CLASSES - 1]])
+                before, after = path[:-2], path[2:] + CLASSES
+                middling, rare = numbers >= FREQUENT, np.flatnonzero(numbers < 0)
+                codes += [numbers[middling] * 2 * CLASSES + side[middling] for side in (before, after)]
+                waiting += 2 * int(middling.sum())
+                rare_words = [words[i] for i in rare]
+                held.update(zip(rare_words, before[rare].tolist()))
+                held.update(zip(rare_words, after[rare].tolist()))
+                if len(held) > _WORDS_HELD or waiting > 10 * _WORDS_HELD:
+                    yield flush()
+        yield flush()
+
+    def choose(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            met = batch["met"]
+            starts = met.offsets.to_numpy()[:-1] - met.offsets[0].as_py()
+            code, n = (met.flatten().field(name).to_numpy() for name in ("code", "n"))
+            best = np.empty(len(starts), np.int32)
+            # A few words at a time: each neighbour takes one number per class.
+            for i in range(0, len(starts), 4096):
+                first, last = starts[i], starts[i + 4096] if i + 4096 < len(starts) else len(code)
+                gain = n[first:last, None] * gains[code[first:last]]
+                best[i : i + 4096] = np.add.reduceat(gain, starts[i : i + 4096] - first).argmax(1)
+            yield pa.RecordBatch.from_arrays([batch["number"], batch["word"], batch["n"], pa.array(best)], ["number", "word", "n", "class"])
+
+    found = texts.select("bytes").mapInArrow(neighbours, "number long, word binary, code int, n long")
+    met = found.groupBy("number", "word", "code").agg(F.sum("n").alias("n")).groupBy("number", "word").agg(
+        F.sum(F.when(F.col("code") < CLASSES, F.col("n"))).alias("n"), F.collect_list(F.struct("code", "n")).alias("met")
+    )
+    return met.mapInArrow(choose, "number long, word binary, n long, class int")
 
 
 def fit_classes(texts: DataFrame) -> ClassModel:
@@ -156,41 +269,28 @@ def fit_classes(texts: DataFrame) -> ClassModel:
         least = r.n
     common = counts.filter(F.col("n") >= (least or 0)).collect() if least else []
     common = sorted(((bytes(r.word), r.n) for r in common), key=lambda x: (-x[1], x[0]))
-    frequent = {word: i for i, (word, _) in enumerate(common[:FREQUENT])}
-
-    def pairs(batches):
-        lookup, table = Lookup(frequent), np.zeros((UNITS, UNITS), np.int64)
-        for batch in batches:
-            for text in batch["bytes"]:
-                chain = np.full(2, END)
-                if words := (text.as_py() or b"").lower().split():
-                    chain = np.concatenate([[END], _units(words, lookup)[1], [END]])
-                np.add.at(table.reshape(-1), chain[:-1] * UNITS + chain[1:], 1)
-        first, second = np.nonzero(table)
-        yield pa.RecordBatch.from_pydict({"first": first, "second": second, "n": table[first, second]})
-
-    def vocabulary(batches):
-        lookup, sizes = Lookup(frequent), np.zeros(UNITS, np.int64)
-        for batch in batches:
-            sizes += np.bincount(_units(batch["word"].to_pylist(), lookup)[1], minlength=UNITS)
-        yield pa.RecordBatch.from_pydict({"unit": np.arange(UNITS), "n": sizes})
-
-    # At most UNITS ** 2 rows, about a million, whatever the corpus.
-    seen = texts.select("bytes").mapInArrow(pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n")).toPandas()
-    bigrams = np.zeros((UNITS, UNITS))
-    bigrams[seen["first"], seen["second"]] = seen["n"]
-    sizes = np.zeros(UNITS)
-    for r in counts.select("word").mapInArrow(vocabulary, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n")).collect():
-        sizes[r.unit] = r.n
-    classes = exchange_classes(bigrams)
-    member = np.eye(CLASSES)[classes]
-    between = member.T @ bigrams @ member
-    often = between.sum(0) + SMOOTHING
-    chain = (between + often / often.sum()) / (between.sum(1, keepdims=True) + 1)
-    mass = member.T @ bigrams.sum(0) + SMOOTHING * (member.T @ sizes + 1)
+    common, common_counts = [word for word, _ in common], np.array([n for _, n in common], np.int64)
+
+    # Frequent words are units of their own; all others start out together with those of their ending.
+    units = np.array([i if i < FREQUENT else ending_unit(word) for i, word in enumerate(common)], np.int64)
+    bigrams = _follower_counts(texts, common, units, np.arange(FREQUENT, END), UNITS)
+    unit_classes = exchange_classes(bigrams)
+    member = np.eye(CLASSES)[unit_classes]
+    classes, endings = unit_classes[units], unit_classes[FREQUENT:END]
+
+    learned = stored(word_classes(texts, common, classes, endings, neighbour_gains(member.T @ bigrams @ member)))
+    for r in learned.filter("number is not null").select("number", "class").toLocalIterator():
+        classes[r.number] = r["class"]
+    rare = learned.filter("number is null").select("word", "n", "class")
+    between = _follower_counts(texts, common, classes, endings, CLASSES)
+    # One unknown word per class is allowed for.
+    mass = np.full(CLASSES, SMOOTHING)
+    np.add.at(mass, classes, common_counts + SMOOTHING)
+    for r in rare.groupBy("class").agg((F.sum("n") + F.count("*") * SMOOTHING).alias("mass")).collect():
+        mass[r["class"]] += r.mass
     documents = int(bigrams[:, END].sum())
     return ClassModel(
-        counts, documents, total + documents, distinct + (documents > 0), [w for w, _ in common], np.array([n for _, n in common], np.int64), classes, np.log10(chain), np.log10(mass)
+        rare, documents, total + documents, distinct + (documents > 0), common, common_counts, classes, endings, _chain(between), np.log10(mass)
     )
 
 
@@ -204,44 +304,61 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     own = ["n_tokens", "n_known", "base_score", "score"]
     kept = [c for c in docs.columns if c not in [*own, "text"]]
-    common, common_counts, classes, chain, mass = model.common, model.common_counts, model.classes, model.chain, model.mass
+    common, common_classes, endings, chain, mass = model.common, model.common_classes, model.endings, model.chain, model.mass
+    weight = np.log10(model.common_counts + SMOOTHING)
 
     def read(batches):
-        lookup = Lookup({word: i for i, word in enumerate(common)})
-        unit = np.array([i if i < FREQUENT else ending_unit(word) for i, word in enumerate(common)], np.int64)
-        weight = np.log10(common_counts + SMOOTHING)
+        vocabulary = Vocabulary(common, common_classes, endings)
         for batch in batches:
-            out = {"tokens": [], "known": [], "words": [], "chain": [], "rare": []}
+            out = {"known": [], "words": [], "path": [], "rare": []}
             for text in batch["bytes"]:
-                words = (text.as_py() or b"").lower().split()
-                numbers, units = _units(words, lookup)
+                words, numbers, path = vocabulary.read(text.as_py())
                 is_common = numbers >= 0
-                units[is_common] = unit[numbers[is_common]]
-                path = classes[np.concatenate([[END], units, [END]])]
-                out["tokens"].append(len(words) + 1)
                 out["known"].append(int(is_common.sum()))
                 out["words"].append(float(weight[numbers[is_common]].sum()))
-                out["chain"].append(float(chain[path[:-1], path[1:]].sum() - mass[path[1:-1]].sum()))
-                out["rare"].append([words[i] for i in np.flatnonzero(~is_common)])
-            arrays = [pa.array(out["tokens"], pa.int64()), pa.array(out["known"], pa.int64()), pa.array(out["words"], pa.float64()), pa.array(out["chain"], pa.float64()), pa.array(out["rare"], pa.list_(pa.binary()))]
+                out["path"].append(path.astype(np.uint8).tobytes())
+                out["rare"].append([{"at": i, "word": words[i]} for i in np.flatnonzero(~is_common).tolist()])
+            rare = pa.list_(pa.struct([("at", pa.int32()), ("word", pa.binary())]))
+            arrays = [pa.array(out["known"], pa.int64()), pa.array(out["words"], pa.float64()), pa.array(out["path"], pa.binary()), pa.array(out["rare"], rare)]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["kept"], *arrays], ["row", "kept", *out])
 
+    def follow(batches):
+        for batch in batches:
+            scores = []
+            for path, found in zip(batch["path"], batch["found"]):
+                path = np.frombuffer(path.as_py(), np.uint8).astype(np.int64)
+                if found.is_valid:
+                    path[found.values.field("at").to_numpy()] = found.values.field("class").to_numpy()
+                path = np.concatenate([[CLASSES - 1], path, [CLASSES - 1]])
+                scores.append(float(chain[path[:-1], path[1:]].sum() - mass[path[1:-1]].sum()))
+            yield pa.RecordBatch.from_arrays([*[batch[name] for name in figures], pa.array(scores, pa.float64())], [*figures, "chain"])
+
     # One pass over the texts; what it leaves carries every other column along.
     kept_row = F.struct(*kept).alias("kept") if kept else F.lit(0).alias("kept")
     source = docs.select(F.monotonically_increasing_id().alias("row"), kept_row, F.col("text").cast("binary").alias("bytes"))
     kept_type = source.schema["kept"].dataType.simpleString()
-    read_rows = stored(source.mapInArrow(read, f"row long, kept {kept_type}, tokens long, known long, words double, chain double, rare array<binary>"))
-    rare = read_rows.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_words"))
-    words = F.col("words") + F.coalesce("rare_words", F.lit(0.0))
+    read_rows = stored(source.mapInArrow(read, f"row long, kept {kept_type}, known long, words double, path binary, rare array<struct<at:int,word:binary>>"))
+    rare = read_rows.select("row", F.inline("rare")).join(model.rare, "word")
+    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_words"), F.collect_list(F.struct("at", "class")).alias("found"))
+    figures = ["kept", "tokens", "known", "words"]
+    known = F.col("known") + F.when(F.col("found").isNull(), 0).otherwise(F.size("found"))
+    unknown = (F.length("path") - known) * float(np.log10(SMOOTHING))
+    rows = read_rows.drop("rare").join(rare, "row", "left").select(
+        "kept",
+        (F.length("path") + 1).cast("long").alias("tokens"),
+        known.cast("long").alias("known"),
+        (F.col("words") + F.coalesce("rare_words", F.lit(0.0)) + unknown).alias("words"),
+        "path",
+        "found",
+    )
     end = float(np.log10(model.texts + SMOOTHING))
     base = float(np.log10(model.tokens + SMOOTHING * (model.words + 1)))
-    return read_rows.drop("rare").join(rare, "row", "left").select(
+    return rows.mapInArrow(follow, f"kept {kept_type}, tokens long, known long, words double, chain double").select(
         *[F.col("kept")[name].alias(name) for name in kept],
         F.col("tokens").alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(model.texts > 0)).alias("n_known"),
-        (words + end - F.col("tokens") * base).alias("base_score"),
-        (words + F.col("chain")).alias("score"),
+        (F.col("known") + int(model.texts > 0)).alias("n_known"),
+        (F.col("words") + end - F.col("tokens") * base).alias("base_score"),
+        (F.col("words") + F.col("chain")).alias("score"),
     )
 
 

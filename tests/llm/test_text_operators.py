@@ -133,6 +133,64 @@ def test_token_counts_and_base_score(spark):
     assert classngrams.text_scores(docs.filter("false")).count() == 0
 
 
+def test_an_exchange_sweep_equals_trying_every_class():
+    draw = np.random.default_rng(3)
+    bigrams = draw.poisson(draw.gamma(0.4, 4, (14, 14))).astype(float)
+
+    def likelihood(of):
+        between = np.zeros((4, 4))
+        np.add.at(between, (of[:, None], of[None, :]), bigrams)
+        h = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return h(between) - h(between.sum(0)) - h(between.sum(1))
+
+    of = classngrams.exchange_classes(bigrams, classes=4, sweeps=0)
+    for unit in range(13):
+        tried = [likelihood(np.where(np.arange(14) == unit, c, of)) for c in range(3)]
+        if max(tried) > tried[of[unit]] + 1e-9:
+            of[unit] = int(np.argmax(tried))
+    assert classngrams.exchange_classes(bigrams, classes=4, sweeps=1).tolist() == of.tolist()
+
+
+def test_every_word_joins_the_class_of_its_neighbours(spark):
+    draw = np.random.default_rng(8)
+    common = [b"frequent%d" % i for i in range(classngrams.FREQUENT)] + [b"common%d" % i for i in range(5)]
+    classes, endings = draw.integers(0, 63, len(common)), draw.integers(0, 63, classngrams.ENDINGS)
+    between = draw.gamma(0.3, 40, (classngrams.CLASSES, classngrams.CLASSES))
+    gains = classngrams.neighbour_gains(between)
+    words = [w.decode() for w in common[:40] + common[-5:]] + [f"seldom{i}" for i in range(20)]
+    rows = [" ".join(draw.choice(words, n)) for n in (0, 1, 2, 60, 300)] + [None]
+
+    class_of = lambda w: int(classes[common.index(w)]) if w in common else int(endings[classngrams.ending_unit(w) - classngrams.FREQUENT])
+    wanted, seen = {}, Counter()
+    for text in rows:
+        text = (text or "").encode().split()
+        path = [classngrams.CLASSES - 1, *map(class_of, text), classngrams.CLASSES - 1]
+        for i, word in enumerate(text):
+            if word not in common[: classngrams.FREQUENT]:
+                seen[word] += 1
+                wanted[word] = wanted.get(word, 0) + gains[path[i]] + gains[classngrams.CLASSES + path[i + 2]]
+    docs = spark.createDataFrame([(None if t is None else bytearray(t.encode()),) for t in rows], "bytes binary")
+    found = classngrams.word_classes(docs, common, classes, endings, gains).collect()
+    got = {common[r.number] if r.word is None else bytes(r.word): (r.n, r["class"]) for r in found}
+    assert got == {word: (seen[word], int(np.argmax(gain))) for word, gain in wanted.items()}
+
+
+def test_word_probabilities_of_a_class_add_up_to_one(spark, monkeypatch):
+    # Few common words, so that most counts and classes come from the table.
+    monkeypatch.setattr(classngrams, "COMMON_WORDS", 30)
+    draw = np.random.default_rng(2)
+    texts = [" ".join(f"w{int(n)}" for n in draw.geometric(0.02, 80)) for _ in range(30)]
+    model = classngrams.fit_classes(spark.createDataFrame([(bytearray(t.encode()),) for t in texts], "bytes binary"))
+    counts = Counter(w for t in texts for w in t.split())
+    rare = model.rare.collect()
+    assert len(model.common) <= 30 and {bytes(r.word).decode(): r.n for r in rare} == {w: n for w, n in counts.items() if w.encode() not in model.common}
+    share = np.zeros(classngrams.CLASSES)
+    for n, c in [*zip(model.common_counts, model.common_classes), *[(r.n, r["class"]) for r in rare]]:
+        share[c] += (n + 0.1) / 10 ** model.mass[c]
+    assert share + 0.1 / 10**model.mass == pytest.approx(1)
+    assert (10**model.chain).sum(1) == pytest.approx(1)
+
+
 def test_weak_signs_count_less_in_clean_texts():
     # Toxic texts have three weak signs, clean ones a single one by chance.
     rows = [toxicity.features([0.9] * 3, 50)] * 40 + [toxicity.features([0.9], 900)] * 60
