@@ -188,9 +188,10 @@ def _chain(between: np.ndarray) -> np.ndarray:
 
 
 def neighbour_gains(between: np.ndarray) -> np.ndarray:
-    """Gain of putting a word into each class, per neighbour: rows 0 to 63 for classes before it, 64 to 127 after it."""
+    """Gain of putting a word into each class: row ``64 * a + b`` for a word between classes a and b."""
     chain = _chain(between)
-    gains = np.concatenate([chain - np.log10(between.sum(0) + SMOOTHING), chain.T])
+    before = chain - np.log10(between.sum(0) + SMOOTHING)
+    gains = (before[:, None] + chain.T[None]).reshape(-1, CLASSES)
     gains[:, -1] = -np.inf  # the class of the end of a text
     return gains
 
@@ -210,9 +211,9 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
         def flush():
             nonlocal waiting
             keys, n = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
-            numbers = pa.array([*(keys // (2 * CLASSES)).tolist(), *[None] * len(held)], pa.int64())
+            numbers = pa.array([*(keys // CLASSES**2).tolist(), *[None] * len(held)], pa.int64())
             words = pa.array([*[None] * len(keys), *[word for word, _ in held]], pa.binary())
-            code = pa.array([*(keys % (2 * CLASSES)).tolist(), *[code for _, code in held]], pa.int32())
+            code = pa.array([*(keys % CLASSES**2).tolist(), *[code for _, code in held]], pa.int32())
             batch = pa.RecordBatch.from_arrays([numbers, words, code, pa.array([*n.tolist(), *held.values()], pa.int64())], ["number", "word", "code", "n"])
             held.clear()
             codes.clear()
@@ -223,13 +224,11 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
             for text in batch["bytes"]:
                 words, numbers, found = vocabulary.read(text.as_py())
                 path = np.concatenate([[CLASSES - 1], found, [CLASSES - 1]])
-                before, after = path[:-2], path[2:] + CLASSES
+                between = path[:-2] * CLASSES + path[2:]
                 middling, rare = numbers >= FREQUENT, np.flatnonzero(numbers < 0)
-                codes += [numbers[middling] * 2 * CLASSES + side[middling] for side in (before, after)]
-                waiting += 2 * int(middling.sum())
-                rare_words = [words[i] for i in rare]
-                held.update(zip(rare_words, before[rare].tolist()))
-                held.update(zip(rare_words, after[rare].tolist()))
+                codes.append(numbers[middling] * CLASSES**2 + between[middling])
+                waiting += len(codes[-1])
+                held.update(zip([words[i] for i in rare], between[rare].tolist()))
                 if len(held) > _WORDS_HELD or waiting > 10 * _WORDS_HELD:
                     yield flush()
         yield flush()
@@ -251,7 +250,7 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
 
     found = texts.select("bytes").mapInArrow(neighbours, "number long, word binary, code int, n long")
     met = found.groupBy("number", "word", "code").agg(F.sum("n").alias("n")).groupBy("number", "word").agg(
-        F.sum(F.when(F.col("code") < CLASSES, F.col("n"))).alias("n"), F.collect_list(F.struct("code", "n")).alias("met")
+        F.sum("n").alias("n"), F.collect_list(F.struct("code", "n")).alias("met")
     )
     return met.mapInArrow(choose, "number long, word binary, n long, class int")
 
@@ -310,17 +309,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     def read(batches):
         vocabulary = Vocabulary(common, common_classes, endings)
         for batch in batches:
-            out = {"known": [], "words": [], "path": [], "rare": []}
-            for text in batch["bytes"]:
-                words, numbers, path = vocabulary.read(text.as_py())
-                is_common = numbers >= 0
-                out["known"].append(int(is_common.sum()))
-                out["words"].append(float(weight[numbers[is_common]].sum()))
-                out["path"].append(path.astype(np.uint8).tobytes())
-                out["rare"].append([{"at": i, "word": words[i]} for i in np.flatnonzero(~is_common).tolist()])
-            rare = pa.list_(pa.struct([("at", pa.int32()), ("word", pa.binary())]))
-            arrays = [pa.array(out["known"], pa.int64()), pa.array(out["words"], pa.float64()), pa.array(out["path"], pa.binary()), pa.array(out["rare"], rare)]
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["kept"], *arrays], ["row", "kept", *out])
+            # Few texts at a time, as their words take far more room than the texts.
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                known, sums, paths, places, rare, ends = [], [], [], [np.empty(0, np.int64)], [], [0]
+                for text in part["bytes"]:
+                    words, numbers, path = vocabulary.read(text.as_py())
+                    is_common = numbers >= 0
+                    known.append(int(is_common.sum()))
+                    sums.append(float(weight[numbers[is_common]].sum()))
+                    paths.append(path.astype(np.uint8).tobytes())
+                    places.append(np.flatnonzero(~is_common))
+                    rare += [words[i] for i in places[-1]]
+                    ends.append(len(rare))
+                place = pa.array(np.concatenate(places), pa.int32())
+                found = pa.StructArray.from_arrays([place, pa.array(rare, pa.binary())], ["at", "word"])
+                arrays = [pa.array(known, pa.int64()), pa.array(sums, pa.float64()), pa.array(paths, pa.binary()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)]
+                yield pa.RecordBatch.from_arrays([part["row"], part["kept"], *arrays], ["row", "kept", "known", "words", "path", "rare"])
 
     def follow(batches):
         for batch in batches:

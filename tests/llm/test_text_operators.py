@@ -168,7 +168,7 @@ def test_every_word_joins_the_class_of_its_neighbours(spark):
         for i, word in enumerate(text):
             if word not in common[: classngrams.FREQUENT]:
                 seen[word] += 1
-                wanted[word] = wanted.get(word, 0) + gains[path[i]] + gains[classngrams.CLASSES + path[i + 2]]
+                wanted[word] = wanted.get(word, 0) + gains[classngrams.CLASSES * path[i] + path[i + 2]]
     docs = spark.createDataFrame([(None if t is None else bytearray(t.encode()),) for t in rows], "bytes binary")
     found = classngrams.word_classes(docs, common, classes, endings, gains).collect()
     got = {common[r.number] if r.word is None else bytes(r.word): (r.n, r["class"]) for r in found}
