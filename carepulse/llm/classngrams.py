@@ -35,7 +35,9 @@ SWEEPS = 6
 # Most words whose counts every task holds.
 COMMON_WORDS = 300_000
 # Distinct words that a task counts before it hands them on.
-_WORDS_HELD = 300_000
+_WORDS_HELD = 100_000
+# Neighbours whose gains a task holds at a time; each takes one number per class.
+_NEIGHBOURS_HELD = 16_384
 SMOOTHING = 0.1
 
 
@@ -175,9 +177,9 @@ def _follower_counts(texts: DataFrame, common: list[bytes], values: np.ndarray,
         seen = np.flatnonzero(table)
         yield pa.RecordBatch.from_pydict({"pair": seen, "n": table[seen]})
 
-    seen = texts.select("bytes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    seen = texts.select("bytes").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size)
-    table[seen["pair"]] = seen["n"]
+    table[seen["pair"].to_numpy()] = seen["n"].to_numpy()
     return table.reshape(size, size)
 
 
@@ -196,6 +198,24 @@ def neighbour_gains(between: np.ndarray) -> np.ndarray:
     return gains
 
 
+def likeliest_classes(starts: np.ndarray, code: np.ndarray, n: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Class of each word that its neighbours make likeliest.
+
+    The neighbours of word i are those from ``starts[i]`` on: ``code`` is their
+    row in ``gains``, ``n`` how often they occur. Few neighbours are looked at
+    together, however many there are.
+    """
+    best, ends, first = np.empty(len(starts), np.int32), np.append(starts[1:], len(code)), 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _NEIGHBOURS_HELD, "right")))
+        held = slice(starts[first], ends[last - 1])
+        gain = gains[code[held]]
+        gain *= n[held, None]
+        best[first:last] = np.add.reduceat(gain, starts[first:last] - starts[first]).argmax(1)
+        first = last
+    return best
+
+
 def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, endings: np.ndarray, gains: np.ndarray) -> DataFrame:
     """(number, word, n, class) of every word that is not among the frequent ones.
 
@@ -203,6 +223,9 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
     likeliest. ``number`` is that of a common word, whose ``word`` is null.
     """
 
+    def row_batch(numbers, words, code, n):
+        return pa.RecordBatch.from_arrays([numbers, words, pa.array(code.astype(np.int32)), pa.array(n)], ["number", "word", "code", "n"])
+
     def neighbours(batches):
         vocabulary = Vocabulary(common, classes, endings)
         held: Counter = Counter()
@@ -211,14 +234,14 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
         def flush():
             nonlocal waiting
             keys, n = np.unique(np.concatenate([*codes, np.empty(0, np.int64)]), return_counts=True)
-            numbers = pa.array([*(keys // CLASSES**2).tolist(), *[None] * len(held)], pa.int64())
-            words = pa.array([*[None] * len(keys), *[word for word, _ in held]], pa.binary())
-            code = pa.array([*(keys % CLASSES**2).tolist(), *[code for _, code in held]], pa.int32())
-            batch = pa.RecordBatch.from_arrays([numbers, words, code, pa.array([*n.tolist(), *held.values()], pa.int64())], ["number", "word", "code", "n"])
-            held.clear()
             codes.clear()
             waiting = 0
-            return batch
+            yield row_batch(pa.array(keys // CLASSES**2), pa.nulls(len(keys), pa.binary()), keys % CLASSES**2, n)
+            words = pa.array((word for word, _ in held), pa.binary(), size=len(held))
+            code = np.fromiter((code for _, code in held), np.int64, len(held))
+            n = np.fromiter(held.values(), np.int64, len(held))
+            held.clear()
+            yield row_batch(pa.nulls(len(words), pa.int64()), words, code, n)
 
         for batch in batches:
             for text in batch["bytes"]:
@@ -230,8 +253,8 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
                 waiting += len(codes[-1])
                 held.update(zip([words[i] for i in rare], between[rare].tolist()))
                 if len(held) > _WORDS_HELD or waiting > 10 * _WORDS_HELD:
-                    yield flush()
-        yield flush()
+                    yield from flush()
+        yield from flush()
 
     def choose(batches):
         for batch in batches:
@@ -240,12 +263,7 @@ def word_classes(texts: DataFrame, common: list[bytes], classes: np.ndarray, end
             met = batch["met"]
             starts = met.offsets.to_numpy()[:-1] - met.offsets[0].as_py()
             code, n = (met.flatten().field(name).to_numpy() for name in ("code", "n"))
-            best = np.empty(len(starts), np.int32)
-            # A few words at a time: each neighbour takes one number per class.
-            for i in range(0, len(starts), 4096):
-                first, last = starts[i], starts[i + 4096] if i + 4096 < len(starts) else len(code)
-                gain = n[first:last, None] * gains[code[first:last]]
-                best[i : i + 4096] = np.add.reduceat(gain, starts[i : i + 4096] - first).argmax(1)
+            best = likeliest_classes(starts, code, n, gains)
             yield pa.RecordBatch.from_arrays([batch["number"], batch["word"], batch["n"], pa.array(best)], ["number", "word", "n", "class"])
 
     found = texts.select("bytes").mapInArrow(neighbours, "number long, word binary, code int, n long")
@@ -266,8 +284,8 @@ def fit_classes(texts: DataFrame) -> ClassModel:
         if held > COMMON_WORDS:
             break
         least = r.n
-    common = counts.filter(F.col("n") >= (least or 0)).collect() if least else []
-    common = sorted(((bytes(r.word), r.n) for r in common), key=lambda x: (-x[1], x[0]))
+    common = counts.filter(F.col("n") >= least if least else F.lit(False)).toArrow()
+    common = sorted(zip(common["word"].to_pylist(), common["n"].to_pylist()), key=lambda x: (-x[1], x[0]))
     common, common_counts = [word for word, _ in common], np.array([n for _, n in common], np.int64)
 
     # Frequent words are units of their own; all others start out together with those of their ending.

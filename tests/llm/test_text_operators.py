@@ -4,6 +4,7 @@ import math
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -175,6 +176,22 @@ def test_every_word_joins_the_class_of_its_neighbours(spark):
     assert got == {word: (seen[word], int(np.argmax(gain))) for word, gain in wanted.items()}
 
 
+def test_choosing_classes_takes_little_memory_however_many_neighbours():
+    draw = np.random.default_rng(4)
+    gains = draw.normal(size=(classngrams.CLASSES**2, classngrams.CLASSES))
+    sizes = draw.integers(1, 200, 4000)
+    starts, code = np.append(0, np.cumsum(sizes)[:-1]), draw.integers(0, len(gains), sizes.sum())
+    n = draw.integers(1, 50, len(code))
+    tracemalloc.start()
+    best = classngrams.likeliest_classes(starts, code, n, gains)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+    for i in range(0, 4000, 37):
+        own = slice(starts[i], starts[i] + sizes[i])
+        assert best[i] == np.argmax(n[own] @ gains[code[own]])
+
+
 def test_word_probabilities_of_a_class_add_up_to_one(spark, monkeypatch):
     # Few common words, so that most counts and classes come from the table.
     monkeypatch.setattr(classngrams, "COMMON_WORDS", 30)
