@@ -27,7 +27,7 @@ def broadcast_rows(df) -> int:
     return max(found)
 
 
-@pytest.mark.parametrize("job", ["top_hostel", "visits_by_population_group", "student_hostel_profile", "quality_fault_injection", "monthly_visits_by_population_group", "symptom_matrix"])
+@pytest.mark.parametrize("job", ["top_hostel", "visits_by_population_group", "student_hostel_profile", "quality_fault_injection", "monthly_visits_by_population_group", "symptom_matrix", "student_segment_profile"])
 def test_people_and_first_copies_are_not_broadcast(spark, medium, monkeypatch, job):
     monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 500)
     monkeypatch.setattr(lookup, "_checked_rows", {})
