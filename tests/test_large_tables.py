@@ -6,6 +6,7 @@ import pytest
 
 from carepulse import jobs
 from carepulse.operators import lookup
+from carepulse.plans.model import VisitModel
 
 
 def broadcast_rows(df) -> int:
@@ -32,3 +33,21 @@ def test_people_and_first_copies_are_not_broadcast(spark, medium, monkeypatch, j
     monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 500)
     monkeypatch.setattr(lookup, "_checked_rows", {})
     assert broadcast_rows(getattr(jobs, job)(spark, medium)) <= 500
+
+
+def test_shared_visits_are_computed_once(spark, small):
+    """Jobs that read the visits several times read a written table, and only the columns they need."""
+    model = VisitModel.from_folder(spark, small)
+    wanted = sorted(model.cleaned.select("visit_id", "year_month").collect(), key=repr)
+    for once in (model.shared(), model.audited_once()):
+        found = once.cleaned.select("visit_id", "year_month")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan parquet" in plan and "Join" not in plan and "symptom_category" not in plan
+        assert sorted(found.collect(), key=repr) == wanted
+
+
+def test_rejected_rows_stay_readable_after_cleaning_again(spark, small):
+    rejected = jobs.rejected_visit_rows(spark, small)
+    rows = rejected.count()
+    jobs.clean_visits(spark, small)
+    assert rejected.count() == rows > 0
