@@ -6,6 +6,7 @@ import pytest
 
 from carepulse import jobs
 from carepulse.operators import lookup
+from carepulse.plans import model as visit_model
 from carepulse.plans.model import VisitModel
 
 
@@ -51,3 +52,13 @@ def test_rejected_rows_stay_readable_after_cleaning_again(spark, small):
     rows = rejected.count()
     jobs.clean_visits(spark, small)
     assert rejected.count() == rows > 0
+
+
+@pytest.mark.parametrize("job", ["monthly_performance"])
+def test_dates_are_read_from_the_text_once(spark, small, monkeypatch, job):
+    """Reading text takes most of the time of cleaning, so no later check repeats it."""
+    computed = []
+    monkeypatch.setattr(visit_model, "checkpointed", lambda df: computed.append(df) or df)
+    result = getattr(jobs, job)(spark, small)
+    plan = (computed or [result])[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
