@@ -13,6 +13,7 @@ from carepulse.operators.approx import approx_median_wait_by_service, approx_mon
 from carepulse.plans import publish, report, report_history
 from carepulse.plans.catalog import analysis_names
 from carepulse.plans.model import VisitModel
+from carepulse.sources import read_table
 from carepulse.sources.store import current_slot
 
 
@@ -135,3 +136,16 @@ def test_cleaning_outputs_agree_and_visits_are_sorted(spark, odd, scratch_dir):
         rows = files.where(F.col("_file") == part["_file"]).select("visit_date", "visit_id").collect()
         keys = [(r["visit_date"], r["visit_id"] or "") for r in rows]
         assert keys == sorted(keys)
+
+
+def test_bronze_rows_of_one_file_are_dealt_over_tasks(spark, medium, scratch_dir):
+    """A task sorts its rows before it writes them, so it must not hold all that a large file has."""
+    raw = read_table(spark, medium, "visit_records").coalesce(1)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        stored = publish.ingest_visit_records(raw, f"{scratch_dir}/bronze")
+    finally:
+        spark.conf.unset(size)
+    assert stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count() > 1
+    assert stored.count() == raw.count()
