@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from carepulse import jobs
-from carepulse.operators import lookup
+from carepulse.operators import lookup, page_cube
 from carepulse.plans import model as visit_model
 from carepulse.plans.model import VisitModel
 
@@ -62,3 +64,15 @@ def test_dates_are_read_from_the_text_once(spark, small, monkeypatch, job):
     result = getattr(jobs, job)(spark, small)
     plan = (computed or [result])[0]._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 1
+
+
+def test_people_of_the_page_cube_are_counted_once_a_month(spark, small):
+    """No aggregate holds a person once for every label of every visit."""
+    model = VisitModel.from_folder(spark, small)
+    cube = page_cube.page_filter_cube(model.cleaned, model.members)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    keys = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("student_id" in k for k in keys)
+    assert not [k for k in keys if "student_id" in k and "label" in k]
+    where = "population = 'All' AND period = 'All' AND breakdown = 'total'"
+    assert cube.where(where).first().people == model.cleaned.select("student_id").distinct().count()
