@@ -9,6 +9,7 @@ import pytest
 from carepulse import jobs
 from carepulse.operators import lookup, page_cube
 from carepulse.plans import model as visit_model
+from carepulse.plans import report
 from carepulse.plans.model import VisitModel
 
 
@@ -76,3 +77,15 @@ def test_people_of_the_page_cube_are_counted_once_a_month(spark, small):
     assert not [k for k in keys if "student_id" in k and "label" in k]
     where = "population = 'All' AND period = 'All' AND breakdown = 'total'"
     assert cube.where(where).first().people == model.cleaned.select("student_id").distinct().count()
+
+
+def test_reports_are_built_from_visits_cleaned_once(spark, small, scratch_dir, monkeypatch):
+    """The capacity table of a batch of reports is counted from the visits just written."""
+    written = []
+    save = report.materialize
+    monkeypatch.setattr(report, "materialize", lambda df, path, *keys: written.append(df) or save(df, path, *keys))
+    model = VisitModel.from_folder(spark, small)
+    found = report.materialized_model(model, scratch_dir)
+    assert "RLIKE" in written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in written[1]._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(found.capacity.collect()) == sorted(model.capacity.collect())
